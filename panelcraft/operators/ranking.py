@@ -35,13 +35,12 @@ DEFAULT_ACCURACY = 10_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; keeps ``left``'s key columns."""
+    """Equi-join on ``keys`` (at least one) where NULL matches NULL; keeps
+    ``left``'s key columns."""
     keys = list(keys)
     renamed = right.select(
         *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns]
     )
-    if not keys:
-        return left.join(renamed, how=how if how != "inner" else "cross")
     condition = reduce(
         lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
     )
@@ -71,10 +70,15 @@ def distinct_value_ranks(
     With the bucketed strategy the result also carries ``_bucket``.
     """
     group = list(group_cols)
+    if not group:
+        ranked = distinct_value_ranks(
+            df.withColumn("_all", F.lit(0)), ["_all"], value_col, strategy, buckets, accuracy
+        )
+        return ranked.drop("_all")
     rows = df.select(*group, value_col).where(F.col(value_col).isNotNull())
     if strategy == "window":
         dv = rows.groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("_eq"))
-        whole = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
+        whole = Window.partitionBy(*group)
         before = whole.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
         return dv.select(
             *group,
@@ -96,7 +100,7 @@ def distinct_value_ranks(
     dv = dv.withColumn("_lt_local", F.coalesce(F.sum("_eq").over(local), F.lit(0)))
 
     totals = dv.groupBy(*group, "_bucket").agg(F.sum("_eq").alias("_in_bucket"))
-    per_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
+    per_group = Window.partitionBy(*group)
     earlier = per_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group,

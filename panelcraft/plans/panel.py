@@ -19,6 +19,7 @@ from panelcraft.operators.enrich import join_country, join_series
 from panelcraft.operators.ranking import directional_percentile
 from panelcraft.operators.reshape import unpivot_years
 from panelcraft.operators.schema import declared_schema, conform_schema
+from panelcraft.session import reliable_checkpoint
 
 LONG_COLUMNS = (
     "country_code",
@@ -108,7 +109,7 @@ def mean_by_group(wide: DataFrame, entities: DataFrame, series: DataFrame) -> Da
     return sums.select(
         "country_name",
         "series_name",
-        (F.col("_sum") / F.col("n_values")).cast("double").alias("value"),
+        (F.col("_sum").cast("double") / F.col("n_values")).alias("value"),
         F.col("n_values").cast("long").alias("n_values"),
     )
 
@@ -135,6 +136,10 @@ def map_data(
     """Per country and series name: the rounded all-years mean and its 0-100
     direction-aware percentile among countries of the same series."""
     means = rounded_means(country_rows(wide, entities, series), ["series_name", "country_name"])
+    if strategy == "bucketed":
+        # One row per (series, country): small next to the rows it summarises.
+        # Materialising it keeps the ranking passes from re-reading the sheet.
+        means = reliable_checkpoint(means)
     scored = directional_percentile(means, polarity, ["series_name"], strategy=strategy)
     return conform_schema(scored, declared_schema("map_data"))
 
@@ -148,8 +153,13 @@ def country_year(
 ) -> DataFrame:
     """Every country-side numeric observation with its score among countries
     of the same year and series (numbers ranked, not text)."""
-    rows = country_rows(wide, entities, series).drop("value_exact")
-    scored = directional_percentile(rows, polarity, ["year", "series_name"], strategy=strategy)
+    return score_country_rows(country_rows(wide, entities, series), polarity, strategy)
+
+
+def score_country_rows(rows: DataFrame, polarity: DataFrame, strategy: str = "bucketed") -> DataFrame:
+    """Score country rows within their (year, series) and conform them to
+    the country_year schema."""
+    scored = directional_percentile(rows.drop("value_exact"), polarity, ["year", "series_name"], strategy=strategy)
     return conform_schema(scored, declared_schema("country_year"))
 
 

@@ -63,3 +63,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    task slots, so the CPU-heavy reshape after it runs on every core.
+
+    Large inputs already arrive in many splits and pass through unchanged,
+    so this never adds a shuffle to a big scan.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcraft.session import spread_small_scan
+
 # Input table names inside a panel folder: <folder>/<name>.parquet
 WIDE = "indicator_wide"
 ENTITIES = "entity_sheet"
@@ -30,7 +32,7 @@ class PanelTables:
 
     @property
     def wide(self) -> DataFrame:
-        return read_table(self.spark, self.folder, WIDE)
+        return spread_small_scan(read_table(self.spark, self.folder, WIDE))
 
     @property
     def entities(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pandas as pd
 
@@ -32,6 +33,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
     a = rows_of(actual, actual.columns, digits)
     e = rows_of(expected, expected.columns, digits)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    missing = [r for r in e if r not in set(a)][:5]
-    extra = [r for r in a if r not in set(e)][:5]
-    assert a == e, f"missing {missing} extra {extra}"
+    if a != e:
+        left, right = Counter(a), Counter(e)
+        missing = list((right - left).elements())[:5]
+        extra = list((left - right).elements())[:5]
+        raise AssertionError(f"missing {missing} extra {extra}")
