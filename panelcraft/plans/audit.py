@@ -11,7 +11,7 @@ from panelcraft.operators.clean import AGGREGATE_MARKER, aggregate_flag
 from panelcraft.operators.enrich import ENTITY_KEYS, SERIES_KEYS
 from panelcraft.operators.ranking import join_on
 from panelcraft.operators.reshape import header_report, unpivot_years, year_columns
-from panelcraft.plans.panel import country_rows
+from panelcraft.plans.panel import NUMERIC_SQL, PANEL_LONG_CTE, country_rows
 from panelcraft.session import broadcast_if_small
 
 
@@ -126,3 +126,63 @@ def first_last_year(wide: DataFrame) -> DataFrame:
         F.max("year").alias("last_year"),
         F.count_distinct("year").cast("int").alias("years_with_data"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the checks above.
+
+_UNMATCHED_SQL = """
+WITH lines AS (SELECT {code}, {name}, count(*) AS lines FROM indicator_wide GROUP BY {code}, {name})
+SELECT l.{code}, l.{name}, l.lines,
+       EXISTS (SELECT 1 FROM {sheet} s WHERE s.{code} = l.{code}) AS code_known
+FROM lines l
+WHERE NOT EXISTS (SELECT 1 FROM {sheet} s WHERE s.{code} IS NOT DISTINCT FROM l.{code}
+                                           AND s.{name} IS NOT DISTINCT FROM l.{name})"""
+
+UNMATCHED_ENTITIES_SQL = _UNMATCHED_SQL.format(code="country_code", name="country_name", sheet="entity_sheet")
+UNMATCHED_SERIES_SQL = _UNMATCHED_SQL.format(code="series_code", name="series_name", sheet="series_sheet")
+
+DUPLICATE_DIMENSION_KEYS_SQL = """
+SELECT 'entity' AS sheet, country_code AS code, country_name AS name, count(*) AS copies,
+       count(DISTINCT (capital_city, region, income_group, lending_category)) = 1 AS identical
+FROM entity_sheet GROUP BY country_code, country_name HAVING count(*) >= 2
+UNION ALL
+SELECT 'series', series_code, series_name, count(*),
+       count(DISTINCT (topic, definition, periodicity, source_note)) = 1
+FROM series_sheet GROUP BY series_code, series_name HAVING count(*) >= 2"""
+
+AMBIGUOUS_ENTITY_NAMES_SQL = """
+WITH lines AS (SELECT country_code, country_name, count(*) AS lines FROM indicator_wide GROUP BY ALL),
+sided AS (
+  SELECT l.country_code, l.country_name, l.lines
+  FROM lines l LEFT JOIN entity_sheet e
+    ON l.country_code = e.country_code AND l.country_name = e.country_name
+  GROUP BY l.country_code, l.country_name, l.lines
+  HAVING bool_or(e.region IS DISTINCT FROM 'Aggregates'))
+SELECT country_name, count(DISTINCT country_code) AS codes, sum(lines)::BIGINT AS lines
+FROM sided GROUP BY country_name HAVING count(DISTINCT country_code) >= 2"""
+
+_BAD_CELLS_CTE = "WITH " + PANEL_LONG_CTE + """,
+bad AS (SELECT source_file, country_code, series_code, CAST(substr(year_header, 2, 4) AS INTEGER) AS year,
+               value AS cell_text
+        FROM long_raw WHERE value IS NOT NULL AND NOT """ + NUMERIC_SQL.format(v="value") + ")"
+
+QUARANTINE_BAD_CELLS_SQL = _BAD_CELLS_CTE + "\nSELECT * FROM bad"
+
+BAD_CELL_PROFILE_SQL = _BAD_CELLS_CTE + """
+SELECT cell_text, count(*) AS cells, count(DISTINCT series_code) AS series FROM bad GROUP BY cell_text"""
+
+COVERAGE_SERIES_YEAR_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT series_code, year, count(*) AS cells, count(DISTINCT country_code) AS entities
+FROM num WHERE NOT is_aggregate GROUP BY series_code, year"""
+
+ENTITY_COVERAGE_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT country_code, count(DISTINCT series_code) AS series_with_data, min(year) AS first_year,
+       max(year) AS last_year, count(*) AS cells
+FROM num WHERE NOT is_aggregate GROUP BY country_code"""
+
+FIRST_LAST_YEAR_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT country_code, series_code, min(y) AS first_year, max(y) AS last_year,
+       CAST(count(DISTINCT y) AS INTEGER) AS years_with_data
+FROM (SELECT country_code, series_code, CAST(substr(year_header, 2, 4) AS INTEGER) AS y, value FROM long_raw)
+WHERE """ + NUMERIC_SQL.format(v="value") + " GROUP BY country_code, series_code"

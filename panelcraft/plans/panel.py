@@ -274,3 +274,79 @@ FROM num WHERE is_aggregate
 
 AGG_INCOME_LEVEL_SQL = _AGG_GROUP_SQL.replace("@KIND@", "income")
 AGG_REGION_SQL = _AGG_GROUP_SQL.replace("@KIND@", "region")
+
+UNPIVOT_YEARS_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT country_code, country_name, series_code, series_name, scale, decimals, source_file,
+       CAST(substr(year_header, 2, 4) AS INTEGER) AS year, value FROM long_raw"""
+
+JOIN_COUNTRY_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT l.country_code, l.country_name, l.series_code, l.series_name, l.scale, l.decimals, l.source_file,
+       CAST(substr(l.year_header, 2, 4) AS INTEGER) AS year, l.value,
+       e.capital_city, e.region, e.income_group, e.lending_category
+FROM long_raw l LEFT JOIN entity_sheet e
+  ON l.country_code IS NOT DISTINCT FROM e.country_code AND l.country_name IS NOT DISTINCT FROM e.country_name"""
+
+JOIN_SERIES_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT l.country_code, l.country_name, l.series_code, l.series_name, l.scale, l.decimals, l.source_file,
+       CAST(substr(l.year_header, 2, 4) AS INTEGER) AS year, l.value, s.topic, s.definition
+FROM long_raw l LEFT JOIN series_sheet s
+  ON l.series_code IS NOT DISTINCT FROM s.series_code AND l.series_name IS NOT DISTINCT FROM s.series_name"""
+
+_LONG_SELECT = """country_code, country_name, series_code, series_name, scale, decimals, year, value,
+       capital_city, region, income_group, lending_category, topic, definition"""
+
+KEEP_NUMERIC_SQL = "WITH " + PANEL_LONG_CTE + "\nSELECT " + _LONG_SELECT + " FROM long WHERE " + NUMERIC_SQL.format(v="value")
+
+DROP_MISSING_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT country_code, country_name, series_code, series_name, scale, decimals, year,
+       CASE WHEN TRY_CAST(value AS DOUBLE) = 0 THEN 0.0 ELSE TRY_CAST(value AS DOUBLE) END AS value,
+       capital_city, region, income_group, lending_category, topic, definition
+FROM long WHERE """ + NUMERIC_SQL.format(v="value")
+
+SPLIT_AGGREGATES_SQL = "WITH " + PANEL_LONG_CTE + "\nSELECT " + _LONG_SELECT + """,
+       CASE WHEN region = 'Aggregates' THEN 'aggregate' ELSE 'country' END AS side FROM long"""
+
+ROUTE_GROUPS_SQL = "WITH " + PANEL_LONG_CTE + "\nSELECT " + _LONG_SELECT.replace("country_code,", "l.country_code,", 1) + """,
+       g.group_kind
+FROM long l JOIN entity_groups g ON l.country_name = g.group_name WHERE l.region = 'Aggregates'"""
+
+DROP_COLUMNS_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT country_code, country_name, series_code, series_name, year, value, capital_city, region,
+       income_group, lending_category, topic, definition FROM long"""
+
+STAGE_AS_TEXT_SQL = "WITH " + PANEL_LONG_CTE + "\nSELECT " + _LONG_SELECT.replace(
+    "year,", "CAST(year AS VARCHAR) AS year,"
+) + " FROM long"
+
+CONFORM_SCHEMA_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT country_code, country_name, series_code, series_name, year,
+       CASE WHEN TRY_CAST(value AS DOUBLE) = 0 THEN 0.0 ELSE TRY_CAST(value AS DOUBLE) END AS value,
+       capital_city, region, income_group, lending_category, topic, definition,
+       CAST(NULL AS DOUBLE) AS value_percentile
+FROM long WHERE """ + NUMERIC_SQL.format(v="value")
+
+SELECT_COLUMNS_SQL = "SELECT series_code, series_name, topic, definition FROM series_sheet"
+
+SCAN_ENTITY_SHEET_SQL = "SELECT * FROM entity_sheet"
+
+PERCENT_RANK_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT country_code, country_name, series_name, year, value,
+       CASE WHEN count(*) OVER w = 1 THEN 0.0
+            ELSE (rank() OVER (PARTITION BY year, series_name ORDER BY value) - 1) / (count(*) OVER w - 1) END AS pct_rank
+FROM num WHERE NOT is_aggregate
+WINDOW w AS (PARTITION BY year, series_name)"""
+
+FLAG_POLARITY_SQL = "WITH " + PANEL_LONG_CTE + """
+SELECT n.series_name, coalesce(p.bad, false) AS high_value_is_bad
+FROM (SELECT DISTINCT series_name FROM indicator_wide) n LEFT JOIN polarity p ON n.series_name = p.series_name"""
+
+DIRECTIONAL_PERCENTILE_SQL = "WITH " + PANEL_LONG_CTE + """,
+ranked AS (
+  SELECT n.*, rank() OVER (PARTITION BY n.year, n.series_name ORDER BY n.value) - 1 AS lt,
+         count(*) OVER (PARTITION BY n.year, n.series_name) AS cnt, coalesce(p.bad, false) AS bad
+  FROM num n LEFT JOIN polarity p ON n.series_name = p.series_name WHERE NOT n.is_aggregate)
+SELECT country_name, series_name, year, value, """ + SCORE_SQL + """ AS value_percentile FROM ranked"""
+
+READ_COUNTRY_YEAR_SLICE_SQL = (
+    "SELECT * FROM (" + COUNTRY_YEAR_SQL + ") WHERE year = 2010 AND region = 'Island Arc'"
+)
