@@ -30,8 +30,11 @@ from panelcraft.functions.rounding import rounded_ratio
 from panelcraft.operators.enrich import flag_polarity
 from panelcraft.session import broadcast_if_small, reliable_checkpoint
 
-DEFAULT_BUCKETS = 128
-DEFAULT_ACCURACY = 10_000
+DEFAULT_BUCKETS = 64
+DEFAULT_ACCURACY = 2_000
+# Largest group the adaptive strategy sorts in a single task; bigger groups
+# are ranked by value buckets instead.
+MAX_GROUP_ROWS = 2_000_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -119,21 +122,56 @@ def distinct_value_ranks(
     )
 
 
+def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
+    """Row count of the largest group (one small aggregate job)."""
+    group = list(group_cols)
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")) if group else df.select(F.count(F.lit(1)).alias("_rows"))
+    top = sizes.agg(F.max("_rows")).first()[0]
+    return int(top or 0)
+
+
+def _row_window_ranks(df: DataFrame, group: list[str], value_col: str) -> DataFrame:
+    """Ranks from one sort of each group: a single shuffle, no join back."""
+    keyed = df.withColumn("_all", F.lit(0)) if not group else df
+    group = group or ["_all"]
+    ordered = Window.partitionBy(*group).orderBy(value_col)
+    ranked = keyed.select(
+        "*",
+        F.when(F.col(value_col).isNotNull(), F.rank().over(ordered) - 1 - F.count(F.when(F.col(value_col).isNull(), 1)).over(Window.partitionBy(*group))).cast("long").alias("_lt"),
+        F.when(F.col(value_col).isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(*group, value_col))).cast("long").alias("_eq"),
+        F.when(F.col(value_col).isNotNull(), F.count(F.col(value_col)).over(Window.partitionBy(*group))).cast("long").alias("_n"),
+    )
+    return ranked.drop("_all") if "_all" in group else ranked
+
+
 def with_value_ranks(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
-    strategy: str = "bucketed",
+    strategy: str = "auto",
     buckets: int = DEFAULT_BUCKETS,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """``df`` with ``_lt``, ``_eq`` and ``_n`` attached to every row.
 
-    Rows are joined back to their distinct value's counts; a heavily repeated
-    value is one skewed join key, which adaptive execution splits.
+    ``auto`` first counts the rows of the largest group.  When every group
+    fits in one task (``max_group_rows``) each group is sorted once by a
+    window; otherwise the bucketed strategy spreads large groups over many
+    tasks.  With ``bucketed`` and ``window`` rows are joined back to their
+    distinct value's counts; a heavily repeated value is one skewed join key,
+    which adaptive execution splits.
     """
-    ranks = distinct_value_ranks(df, group_cols, value_col, strategy, buckets)
+    group = list(group_cols)
+    if strategy == "auto":
+        if largest_group(df, group) <= max_group_rows:
+            return _row_window_ranks(df, group, value_col)
+        strategy = "bucketed"
+    ranks = distinct_value_ranks(df, group, value_col, strategy, buckets)
     ranks = ranks.drop("_bucket")
-    return join_on(df, ranks, [*group_cols, value_col], "left")
+    if not group:
+        joined = join_on(df.withColumn("_all", F.lit(0)), ranks.withColumn("_all", F.lit(0)), ["_all", value_col], "left")
+        return joined.drop("_all")
+    return join_on(df, ranks, [*group, value_col], "left")
 
 
 def percent_rank_of(lt: Column | str = "_lt", n: Column | str = "_n") -> Column:
@@ -148,7 +186,7 @@ def percent_rank(
     group_cols: Sequence[str],
     value_col: str = "value",
     out_col: str = "pct_rank",
-    strategy: str = "bucketed",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Ascending percent rank within each group: ties share the lowest rank,
     no tie-breaker, 0 for a single-row group."""
@@ -173,7 +211,7 @@ def directional_percentile(
     value_col: str = "value",
     out_col: str = "value_percentile",
     name_col: str = "series_name",
-    strategy: str = "bucketed",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Add the direction-aware 0-100 score of ``value_col`` within each group.
 

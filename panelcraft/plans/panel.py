@@ -131,12 +131,12 @@ def map_data(
     entities: DataFrame,
     series: DataFrame,
     polarity: DataFrame,
-    strategy: str = "bucketed",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Per country and series name: the rounded all-years mean and its 0-100
     direction-aware percentile among countries of the same series."""
     means = rounded_means(country_rows(wide, entities, series), ["series_name", "country_name"])
-    if strategy == "bucketed":
+    if strategy != "window":
         # One row per (series, country): small next to the rows it summarises.
         # Materialising it keeps the ranking passes from re-reading the sheet.
         means = reliable_checkpoint(means)
@@ -149,14 +149,14 @@ def country_year(
     entities: DataFrame,
     series: DataFrame,
     polarity: DataFrame,
-    strategy: str = "bucketed",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Every country-side numeric observation with its score among countries
     of the same year and series (numbers ranked, not text)."""
     return score_country_rows(country_rows(wide, entities, series), polarity, strategy)
 
 
-def score_country_rows(rows: DataFrame, polarity: DataFrame, strategy: str = "bucketed") -> DataFrame:
+def score_country_rows(rows: DataFrame, polarity: DataFrame, strategy: str = "auto") -> DataFrame:
     """Score country rows within their (year, series) and conform them to
     the country_year schema."""
     scored = directional_percentile(rows.drop("value_exact"), polarity, ["year", "series_name"], strategy=strategy)

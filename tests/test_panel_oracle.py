@@ -22,7 +22,9 @@ def test_map_data_matches_sql(tables, duck):
 def test_map_data_strategies_agree(tables):
     bucketed = panel.map_data(tables.wide, tables.entities, tables.series, tables.polarity, "bucketed")
     window = panel.map_data(tables.wide, tables.entities, tables.series, tables.polarity, "window")
+    auto = panel.map_data(tables.wide, tables.entities, tables.series, tables.polarity, "auto")
     assert_same_rows(bucketed.toPandas(), window.toPandas())
+    assert_same_rows(auto.toPandas(), window.toPandas())
 
 
 def test_country_year_matches_sql(tables, duck):
