@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcraft.operators import clean, enrich, reshape
 from panelcraft.operators.ranking import percent_rank as rank_percent
 from panelcraft.operators.schema import conform_schema, declared_schema
-from panelcraft.plans import audit, cells, panel, publish, revisions, scores
+from panelcraft.plans import audit, cells, models, panel, publish, revisions, scores
 from panelcraft.session import work_folder
 from panelcraft.sources import storage
 from panelcraft.sources.tables import ENTITIES, PanelTables
@@ -336,6 +336,23 @@ def cluster_entity_profiles(spark, folder):
     return scores.cluster_entity_profiles(map_data(spark, folder))
 
 
+# -- models ----------------------------------------------------------------------
+
+
+def forecast_next_year(spark, folder):
+    """Forecast of every entity and series for the year after the sheet."""
+    t = _tables(spark, folder)
+    _, last = _year_range(t.wide)
+    return models.forecast_next_year(cells.cell_values(t.wide), last + 1)
+
+
+def impute_missing_values(spark, folder):
+    """Estimates for the missing year cells of every entity and series."""
+    t = _tables(spark, folder)
+    first, last = _year_range(t.wide)
+    return models.impute_missing_values(cells.cell_values(t.wide), t.entities, first, last)
+
+
 # -- revisions -----------------------------------------------------------------
 
 
