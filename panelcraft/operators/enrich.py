@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.session import broadcast_if_small
+from panelcraft.session import broadcast_if_small, reliable_checkpoint
 
 ENTITY_KEYS = ("country_code", "country_name")
 ENTITY_ATTRIBUTES = ("capital_city", "region", "income_group", "lending_category")
@@ -77,3 +77,10 @@ def flag_polarity(df: DataFrame, polarity: DataFrame, name_col: str = "series_na
     return joined.withColumn("high_value_is_bad", F.coalesce(F.col("_flag"), F.lit(False))).drop(
         "_polarity_name", "_flag"
     )
+
+
+def index_rows(dimension: DataFrame, id_col: str = "_row_id") -> DataFrame:
+    """The dimension with a unique id per row, materialised once so every
+    later join sees the same ids.  Lets wide text columns leave a plan early
+    and come back by id after the expensive steps."""
+    return reliable_checkpoint(dimension.withColumn(id_col, F.monotonically_increasing_id()))

@@ -69,7 +69,8 @@ def distinct_value_ranks(
     """One row per distinct ``(group, value)``: ``_lt`` rows of the group with a
     smaller value, ``_eq`` rows with this value, ``_n`` rows in the group.
 
-    NULL values are ignored.  An empty ``group_cols`` ranks the whole frame.
+    ``auto`` picks ``window`` when the largest group fits one task and
+    ``bucketed`` otherwise.  NULL values are ignored.  An empty ``group_cols`` ranks the whole frame.
     With the bucketed strategy the result also carries ``_bucket``.
     """
     group = list(group_cols)
@@ -79,6 +80,8 @@ def distinct_value_ranks(
         )
         return ranked.drop("_all")
     rows = df.select(*group, value_col).where(F.col(value_col).isNotNull())
+    if strategy == "auto":
+        strategy = "window" if largest_group(rows, group) <= MAX_GROUP_ROWS else "bucketed"
     if strategy == "window":
         dv = rows.groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("_eq"))
         whole = Window.partitionBy(*group)
@@ -131,17 +134,24 @@ def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
 
 
 def _row_window_ranks(df: DataFrame, group: list[str], value_col: str) -> DataFrame:
-    """Ranks from one sort of each group: a single shuffle, no join back."""
+    """Ranks from one sort of each group: a single shuffle, no join back.
+
+    All three counts share one window specification, so Spark evaluates them
+    in a single Window operator over one sort.  NULL values sort last and get
+    no ranks.
+    """
     keyed = df.withColumn("_all", F.lit(0)) if not group else df
-    group = group or ["_all"]
-    ordered = Window.partitionBy(*group).orderBy(value_col)
+    spec = Window.partitionBy(*(group or ["_all"])).orderBy(F.col(value_col).asc_nulls_last())
+    present = F.col(value_col).isNotNull()
     ranked = keyed.select(
         "*",
-        F.when(F.col(value_col).isNotNull(), F.rank().over(ordered) - 1 - F.count(F.when(F.col(value_col).isNull(), 1)).over(Window.partitionBy(*group))).cast("long").alias("_lt"),
-        F.when(F.col(value_col).isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(*group, value_col))).cast("long").alias("_eq"),
-        F.when(F.col(value_col).isNotNull(), F.count(F.col(value_col)).over(Window.partitionBy(*group))).cast("long").alias("_n"),
+        F.when(present, F.rank().over(spec) - 1).cast("long").alias("_lt"),
+        F.when(present, F.count(F.lit(1)).over(spec.rangeBetween(0, 0))).cast("long").alias("_eq"),
+        F.when(
+            present, F.count(F.col(value_col)).over(spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        ).cast("long").alias("_n"),
     )
-    return ranked.drop("_all") if "_all" in group else ranked
+    return ranked.drop("_all") if not group else ranked
 
 
 def with_value_ranks(
@@ -228,7 +238,7 @@ def exact_median(
     group_cols: Sequence[str],
     value_col: str,
     out_col: str = "median",
-    strategy: str = "bucketed",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even
     count), from distinct-value ranks, so no group is ever collected whole."""

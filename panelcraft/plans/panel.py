@@ -12,14 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.functions.cells import cell_decimal, cell_number, is_numeric
+from panelcraft.functions.cells import EXACT_DECIMAL, is_numeric
 from panelcraft.functions.rounding import rounded_mean_of
 from panelcraft.operators.clean import AGGREGATE_MARKER, aggregate_flag, group_members
-from panelcraft.operators.enrich import join_country, join_series
-from panelcraft.operators.ranking import directional_percentile
+from panelcraft.operators.enrich import (
+    ENTITY_ATTRIBUTES,
+    SERIES_ATTRIBUTES,
+    SERIES_KEYS,
+    index_rows,
+    join_country,
+    join_series,
+    left_join_dimension,
+)
+from panelcraft.operators.ranking import directional_percentile, join_on
 from panelcraft.operators.reshape import unpivot_years
 from panelcraft.operators.schema import declared_schema, conform_schema
-from panelcraft.session import reliable_checkpoint
+from panelcraft.session import broadcast_if_small, reliable_checkpoint
 
 LONG_COLUMNS = (
     "country_code",
@@ -74,10 +82,12 @@ def numeric_rows(wide: DataFrame, entities: DataFrame, series: DataFrame) -> Dat
     them, right after the unpivot.
     """
     long = panel_long(wide, entities, series).where(is_numeric("value"))
+    # Every remaining cell is numeric, so the number needs no second test.
+    number = F.col("value").try_cast("double")
     return long.select(
         *[c for c in NUMERIC_COLUMNS if c != "value"],
-        cell_number("value").alias("value"),
-        cell_decimal("value").alias("value_exact"),
+        F.when(number == 0.0, F.lit(0.0)).otherwise(number).alias("value"),
+        F.col("value").try_cast(EXACT_DECIMAL).alias("value_exact"),
         aggregate_flag("region", AGGREGATE_MARKER).alias("is_aggregate"),
     ).select(*NUMERIC_COLUMNS, "value_exact", "is_aggregate")
 
@@ -153,13 +163,42 @@ def country_year(
 ) -> DataFrame:
     """Every country-side numeric observation with its score among countries
     of the same year and series (numbers ranked, not text)."""
-    return score_country_rows(country_rows(wide, entities, series), polarity, strategy)
+    indexed = index_rows(series.select(*SERIES_KEYS, *SERIES_ATTRIBUTES), "_series_row")
+    return score_country_rows(compact_country_rows(wide, entities, indexed), polarity, strategy, indexed)
+
+
+def compact_country_rows(wide: DataFrame, entities: DataFrame, indexed_series: DataFrame) -> DataFrame:
+    """Country rows that carry the id of their series-sheet row instead of
+    the series topic and (long) definition; fan-out copies keep distinct ids."""
+    long = join_country(unpivot_years(wide), entities)
+    keyed = left_join_dimension(long, indexed_series, SERIES_KEYS, ["_series_row"])
+    numeric = keyed.where(is_numeric("value")).where(~aggregate_flag("region", AGGREGATE_MARKER))
+    number = F.col("value").try_cast("double")
+    return numeric.select(
+        "country_code",
+        "country_name",
+        "series_code",
+        "series_name",
+        "year",
+        F.when(number == 0.0, F.lit(0.0)).otherwise(number).alias("value"),
+        *ENTITY_ATTRIBUTES,
+        "_series_row",
+    )
 
 
-def score_country_rows(rows: DataFrame, polarity: DataFrame, strategy: str = "auto") -> DataFrame:
+def score_country_rows(
+    rows: DataFrame, polarity: DataFrame, strategy: str = "auto", indexed_series: DataFrame | None = None
+) -> DataFrame:
     """Score country rows within their (year, series) and conform them to
-    the country_year schema."""
+    the country_year schema.
+
+    With ``indexed_series`` the rows carry ``_series_row`` and get topic and
+    definition only after scoring, so the sort never moves the long texts.
+    """
     scored = directional_percentile(rows.drop("value_exact"), polarity, ["year", "series_name"], strategy=strategy)
+    if indexed_series is not None:
+        texts = broadcast_if_small(indexed_series.select("_series_row", *SERIES_ATTRIBUTES))
+        scored = join_on(scored, texts, ["_series_row"], "left")
     return conform_schema(scored, declared_schema("country_year"))
 
 
