@@ -129,7 +129,7 @@ def first_last_year(wide: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the checks above.
+# Check SQL (DuckDB dialect), an independent statement for the checks above.
 
 _UNMATCHED_SQL = """
 WITH lines AS (SELECT {code}, {name}, count(*) AS lines FROM indicator_wide GROUP BY {code}, {name})

@@ -223,7 +223,7 @@ def agg_region(wide, entities, series, groups) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the panel queries return.  The
+# Check SQL (DuckDB dialect): independent statements of what the panel queries return.  The
 # tables are registered as views under their own names.  Tests run these
 # statements and compare them with the Spark plans above.
 

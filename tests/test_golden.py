@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelcraft.plans import panel
 from tests.frames import assert_same_rows
 
+# A small made-up panel: entity, series and cell values are invented for the test.
 WIDE = [
     ("AAA", "Aland", "EM", "Emissions, total", "0", "1", "9", "10", ".."),
     ("BBB", "Borea", "EM", "Emissions, total", "0", "1", "100", "..", "50.5"),

@@ -1,4 +1,4 @@
-"""The panel outputs against their reference SQL on the sf0.001 tables."""
+"""The panel outputs against their check SQL statements on the sf0.001 tables."""
 
 from __future__ import annotations
 
