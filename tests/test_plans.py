@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -38,13 +39,12 @@ def test_panel_numeric_plan(tables):
     assert tree.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
-    # The numeric test runs right after the unpivot, before either join.
-    expand, rlike, join = plan.index("Expand"), plan.index("RLIKE"), plan.index("BroadcastHashJoin")
-    assert expand < join and rlike > 0
-    body = plan.split("\n\n", 1)[1]
-    first_filter = body.index("Filter")
-    first_join = body.index("BroadcastHashJoin")
-    assert first_filter < first_join
+    # The numeric test runs right after the unpivot, before either join:
+    # in the formatted tree, children carry smaller ids than their parents.
+    ids = {name: [int(i) for i in re.findall(rf"{name}[^(\n]*\((\d+)\)", tree)] for name in ("Expand", "Filter", "BroadcastHashJoin")}
+    assert ids["Expand"][0] + 1 == min(ids["Filter"])
+    assert min(ids["Filter"]) < min(ids["BroadcastHashJoin"])
+    assert "RLIKE" in plan
 
 
 def test_mean_prunes_columns(tables):
