@@ -216,6 +216,12 @@ def quarantine_bad_cells(spark, folder):
     return storage.read_declared(spark, root, "bad_cells")
 
 
+def aggregate_member_check(spark, folder):
+    """Published aggregate values next to their member countries' sum and mean."""
+    t = _tables(spark, folder)
+    return audit.aggregate_member_check(t.wide, t.entities, t.groups)
+
+
 def coverage_series_year(spark, folder):
     """Numeric country cells and entities per series and year."""
     t = _tables(spark, folder)

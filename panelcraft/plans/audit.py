@@ -186,3 +186,121 @@ SELECT country_code, series_code, min(y) AS first_year, max(y) AS last_year,
        CAST(count(DISTINCT y) AS INTEGER) AS years_with_data
 FROM (SELECT country_code, series_code, CAST(substr(year_header, 2, 4) AS INTEGER) AS y, value FROM long_raw)
 WHERE """ + NUMERIC_SQL.format(v="value") + " GROUP BY country_code, series_code"
+
+
+def _entity_attributes(entities: DataFrame) -> DataFrame:
+    """One row per entity code: whether it is an aggregate and its region and
+    income group (the smallest listed value where the sheet disagrees)."""
+    return entities.groupBy("country_code").agg(
+        F.bool_or(aggregate_flag("region", AGGREGATE_MARKER)).alias("is_aggregate"),
+        F.min("region").alias("region"),
+        F.min("income_group").alias("income_group"),
+    )
+
+
+def aggregate_member_check(
+    wide: DataFrame,
+    entities: DataFrame,
+    groups: DataFrame,
+    total_groups: tuple[str, ...] = ("All Territories",),
+    tolerance: float = 0.01,
+) -> DataFrame:
+    """Compare each published aggregate value with its member countries.
+
+    Per listed group, series and year: the aggregate's current value (as in
+    cell_values), how many member countries report, their sum and mean, and
+    which of the two the aggregate matches within ``tolerance`` (relative).
+    Members of a region group are the countries with that region, of an
+    income group those with that income group; ``total_groups`` contain every
+    country.  Groups whose name no country carries (composites) have no
+    members and no row.  Each member cell fans out to at most three groups
+    and is summed by partial aggregation, so the largest group costs no more
+    than any other.
+    """
+    from panelcraft.plans.cells import cell_values
+
+    cellv = cell_values(wide).select("country_code", "series_code", "year", "value")
+    attributes = broadcast_if_small(_entity_attributes(entities))
+    labelled = join_on(cellv, attributes, ["country_code"], "left")
+    members = labelled.where(~F.coalesce(F.col("is_aggregate"), F.lit(False)))
+    memberships = F.array(
+        F.struct(F.col("region").alias("group_name"), F.lit("region").alias("group_kind")),
+        F.struct(F.col("income_group").alias("group_name"), F.lit("income").alias("group_kind")),
+        *[F.struct(F.lit(name).alias("group_name"), F.lit("region").alias("group_kind")) for name in total_groups],
+    )
+    exploded = members.select("series_code", "year", "value", F.explode(memberships).alias("_g")).select(
+        "series_code", "year", "value", "_g.group_name", "_g.group_kind"
+    )
+    listed = broadcast_if_small(groups.select("group_name", "group_kind").distinct())
+    in_groups = join_on(exploded, listed, ["group_name", "group_kind"])
+    # Decimal sums do not depend on the order in which partial sums arrive.
+    exact_sum = F.sum(F.col("value").cast("decimal(38,10)")).cast("double")
+    totals = in_groups.groupBy("group_name", "group_kind", "series_code", "year").agg(
+        F.count(F.lit(1)).alias("members"),
+        exact_sum.alias("member_sum"),
+        (exact_sum / F.count(F.lit(1))).alias("member_mean"),
+    )
+    names = broadcast_if_small(
+        entities.where(aggregate_flag("region", AGGREGATE_MARKER))
+        .select("country_code", F.col("country_name").alias("group_name"))
+        .distinct()
+    )
+    given = join_on(join_on(cellv.withColumnRenamed("value", "aggregate_value"), names, ["country_code"]), listed, ["group_name"])
+    checked = join_on(given, totals, ["group_name", "group_kind", "series_code", "year"])
+
+    def close(a, b):
+        return F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b))
+
+    matches = (
+        F.when(close(F.col("aggregate_value"), F.col("member_sum")), F.lit("sum"))
+        .when(close(F.col("aggregate_value"), F.col("member_mean")), F.lit("mean"))
+    )
+    return checked.select(
+        "group_name",
+        "group_kind",
+        "country_code",
+        "series_code",
+        "year",
+        "aggregate_value",
+        F.col("members").cast("long"),
+        "member_sum",
+        "member_mean",
+        matches.alias("matches"),
+    )
+
+
+AGGREGATE_MEMBER_CHECK_SQL = """
+WITH raw AS (
+  SELECT source_file, country_code, series_code, CAST(substr(year_header, 2, 4) AS INTEGER) AS year, value
+  FROM indicator_wide UNPIVOT INCLUDE NULLS (value FOR year_header IN (COLUMNS('^y[0-9]{4}$')))),
+numcells AS (
+  SELECT source_file, country_code, series_code, year,
+         CASE WHEN TRY_CAST(value AS DOUBLE) = 0 THEN 0.0 ELSE TRY_CAST(value AS DOUBLE) END AS value
+  FROM raw WHERE """ + NUMERIC_SQL.format(v="value") + """),
+cv AS (SELECT country_code, series_code, year, arg_max(value, (source_file, value)) AS value
+       FROM numcells GROUP BY country_code, series_code, year),
+attrs AS (SELECT country_code, bool_or(region = 'Aggregates') AS is_aggregate, min(region) AS region,
+                 min(income_group) AS income_group FROM entity_sheet GROUP BY country_code),
+members AS (SELECT c.* , a.region, a.income_group FROM cv c LEFT JOIN attrs a USING (country_code)
+            WHERE NOT coalesce(a.is_aggregate, false)),
+memberships AS (
+  SELECT region AS group_name, 'region' AS group_kind, series_code, year, value FROM members
+  UNION ALL SELECT income_group, 'income', series_code, year, value FROM members
+  UNION ALL SELECT 'All Territories', 'region', series_code, year, value FROM members),
+totals AS (SELECT m.group_name, m.group_kind, series_code, year, count(*) AS members,
+                  CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) AS member_sum,
+                  CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS member_mean
+           FROM memberships m JOIN (SELECT DISTINCT group_name, group_kind FROM entity_groups) g
+             ON m.group_name = g.group_name AND m.group_kind = g.group_kind
+           GROUP BY ALL),
+names AS (SELECT DISTINCT country_code, country_name AS group_name FROM entity_sheet WHERE region = 'Aggregates'),
+given AS (SELECT n.group_name, g.group_kind, c.country_code, c.series_code, c.year, c.value AS aggregate_value
+          FROM cv c JOIN names n USING (country_code)
+          JOIN (SELECT DISTINCT group_name, group_kind FROM entity_groups) g ON n.group_name = g.group_name)
+SELECT g.group_name, g.group_kind, g.country_code, g.series_code, g.year, g.aggregate_value, t.members,
+       t.member_sum, t.member_mean,
+       CASE WHEN abs(aggregate_value - member_sum) <= 0.01 * greatest(abs(aggregate_value), abs(member_sum)) THEN 'sum'
+            WHEN abs(aggregate_value - member_mean) <= 0.01 * greatest(abs(aggregate_value), abs(member_mean)) THEN 'mean'
+       END AS matches
+FROM given g JOIN totals t
+  ON g.group_name = t.group_name AND g.group_kind = t.group_kind AND g.series_code = t.series_code AND g.year = t.year"""
