@@ -25,11 +25,11 @@ def _rows(seed: int, n: int = 4000):
     return rows
 
 
-@pytest.mark.parametrize("strategy", ["auto", "window", "bucketed"])
-def test_value_ranks_match_brute_force(spark, strategy):
+@pytest.mark.parametrize("strategy, max_rows", [("auto", 2_000_000), ("auto", 100), ("window", 0), ("bucketed", 0)])
+def test_value_ranks_match_brute_force(spark, strategy, max_rows):
     rows = _rows(3)
     df = spark.createDataFrame(rows, "g string, v double")
-    ranked = with_value_ranks(df, ["g"], "v", strategy=strategy, buckets=8).toPandas()
+    ranked = with_value_ranks(df, ["g"], "v", strategy=strategy, buckets=8, max_group_rows=max_rows).toPandas()
     values = {}
     for g, v in rows:
         if v is not None:
