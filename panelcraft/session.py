@@ -8,9 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast to every executor;
-# larger ones fall back to a shuffled join that Spark plans on its own.
+# Dimension tables within both bounds are broadcast to every executor; larger
+# ones fall back to a shuffled join that Spark plans on its own.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,14 +54,30 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows of ``df``.
+def estimated_size(df: DataFrame) -> tuple[int, int]:
+    """``(rows, bytes)`` of ``df`` from one aggregate job: text columns count
+    their UTF-8 length, other columns eight bytes, plus a per-row overhead."""
+    text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    fixed = len(df.columns) - len(text)
+    row_bytes = F.lit(16 + 8 * fixed)
+    for name in text:
+        row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(name)), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return int(rows or 0), int(size or 0)
 
-    The count is a cheap job on a dimension table.  Above ``max_rows`` the
-    frame is returned unhinted and Spark plans a shuffled join, which adaptive
-    execution may still turn into a broadcast from runtime sizes.
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Hint a broadcast only after measuring ``df``'s rows and bytes.
+
+    The measurement is one cheap job on a dimension table.  Above either
+    bound the frame is returned unhinted and Spark plans a shuffled join,
+    which adaptive execution may still turn into a broadcast from runtime
+    sizes.
     """
-    if df.count() <= max_rows:
+    rows, size = estimated_size(df)
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -3,6 +3,8 @@ that includes ties, repeated values, one hot group and NULLs."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -119,3 +121,20 @@ def test_conform_is_idempotent(spark):
     assert once.schema == twice.schema == declared_schema("country_year")
     assert once.collect() == twice.collect()
     assert once.first().value == 4.5 and once.first().year == 1995 and once.first().value_percentile is None
+
+
+def test_broadcast_needs_both_bounds(spark):
+    from panelcraft.session import broadcast_if_small, estimated_size
+
+    df = spark.createDataFrame([("k", "x" * 1000)] * 10, "k string, text string")
+    rows, size = estimated_size(df)
+    assert rows == 10 and size >= 10 * 1001
+    def hinted(frame):
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            frame.join(df.select("k"), "k").explain()
+        return "BroadcastHashJoin" in buffer.getvalue() and "BuildLeft" in buffer.getvalue()
+
+    assert hinted(broadcast_if_small(df))
+    assert not hinted(broadcast_if_small(df, max_bytes=1000))
+    assert not hinted(broadcast_if_small(df, max_rows=5))
