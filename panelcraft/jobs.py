@@ -222,6 +222,12 @@ def aggregate_member_check(spark, folder):
     return audit.aggregate_member_check(t.wide, t.entities, t.groups)
 
 
+def indicator_catalog(spark, folder):
+    """Per series: topic, polarity, files, lines, entities, years and numeric share."""
+    t = _tables(spark, folder)
+    return audit.indicator_catalog(t.wide, t.entities, t.series, t.polarity)
+
+
 def coverage_series_year(spark, folder):
     """Numeric country cells and entities per series and year."""
     t = _tables(spark, folder)

@@ -304,3 +304,53 @@ SELECT g.group_name, g.group_kind, g.country_code, g.series_code, g.year, g.aggr
        END AS matches
 FROM given g JOIN totals t
   ON g.group_name = t.group_name AND g.group_kind = t.group_kind AND g.series_code = t.series_code AND g.year = t.year"""
+
+
+def indicator_catalog(wide: DataFrame, entities: DataFrame, series: DataFrame, polarity: DataFrame) -> DataFrame:
+    """One row per series code and name of the data sheet, for BI users:
+    topic (NULL when the series sheet lacks it), polarity, how many files,
+    lines and entities carry it, its first and last year with a number, and
+    the share of its year cells that are numeric."""
+    from panelcraft.operators.enrich import flag_polarity
+
+    cells = unpivot_years(wide, keep_ids=["source_file", "country_code", "series_code", "series_name"])
+    numeric = is_numeric("value")
+    stats = cells.groupBy("series_code", "series_name").agg(
+        F.count_distinct("source_file").cast("long").alias("files"),
+        F.count_distinct("country_code").cast("long").alias("entities"),
+        F.min(F.when(numeric, F.col("year"))).alias("first_year"),
+        F.max(F.when(numeric, F.col("year"))).alias("last_year"),
+        F.avg(numeric.cast("double")).alias("numeric_share"),
+    )
+    lines = wide.groupBy("series_code", "series_name").agg(F.count(F.lit(1)).cast("long").alias("lines"))
+    topics = series.groupBy("series_code", "series_name").agg(F.min("topic").alias("topic"))
+    described = join_on(join_on(stats, lines, ["series_code", "series_name"]), broadcast_if_small(topics), ["series_code", "series_name"], "left")
+    flagged = flag_polarity(described, polarity)
+    return flagged.select(
+        "series_code",
+        "series_name",
+        "topic",
+        "high_value_is_bad",
+        "files",
+        "lines",
+        "entities",
+        "first_year",
+        "last_year",
+        "numeric_share",
+    )
+
+
+INDICATOR_CATALOG_SQL = "WITH " + PANEL_LONG_CTE + """,
+cells AS (SELECT source_file, country_code, series_code, series_name, CAST(substr(year_header, 2, 4) AS INTEGER) AS year,
+                 """ + NUMERIC_SQL.format(v="value") + """ AS ok FROM long_raw),
+stats AS (SELECT series_code, series_name, count(DISTINCT source_file) AS files, count(DISTINCT country_code) AS entities,
+                 min(CASE WHEN ok THEN year END) AS first_year, max(CASE WHEN ok THEN year END) AS last_year,
+                 avg(CASE WHEN ok THEN 1.0 ELSE 0.0 END) AS numeric_share
+          FROM cells GROUP BY series_code, series_name),
+lines AS (SELECT series_code, series_name, count(*) AS lines FROM indicator_wide GROUP BY series_code, series_name),
+topics AS (SELECT series_code, series_name, min(topic) AS topic FROM series_sheet GROUP BY series_code, series_name)
+SELECT s.series_code, s.series_name, t.topic, coalesce(p.bad, false) AS high_value_is_bad, s.files, l.lines,
+       s.entities, s.first_year, s.last_year, s.numeric_share
+FROM stats s JOIN lines l ON s.series_code = l.series_code AND s.series_name = l.series_name
+LEFT JOIN topics t ON s.series_code = t.series_code AND s.series_name = t.series_name
+LEFT JOIN polarity p ON s.series_name = p.series_name"""
