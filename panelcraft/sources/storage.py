@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcraft.operators.schema import conform_schema, declared_schema
@@ -30,6 +31,25 @@ CSV_OPTIONS = {
 }
 
 
+# Files per directory partition written by a partitioned write, and the cap
+# on rows per file.
+FILES_PER_PARTITION = 4
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str], files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
+    """Shuffle rows so each directory partition is written by a few tasks.
+
+    Without this every task writes one file into every partition it holds
+    (tasks x partitions small files).  Clustering on the partition columns
+    plus a salt from a hash of the whole row bounds the files per partition
+    and still splits a large partition over ``files_per_partition`` tasks.
+    The salt is deterministic, so a retried task sends rows to the same place.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+
 def dataset_path(root: str, name: str = "") -> str:
     """``root/name`` with trailing slashes stripped; the root when ``name`` is empty."""
     root = root.rstrip("/")
@@ -80,7 +100,9 @@ def write_dataset(
     rows = conform_schema(df, schema)
     if single_file:
         rows = rows.coalesce(1)
-    writer = rows.write.mode(mode)
+    elif partition_by:
+        rows = cluster_for_partitions(rows, partition_by)
+    writer = rows.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     path = dataset_path(root, name)
