@@ -117,28 +117,28 @@ def impute_missing_values(
     observed = reliable_checkpoint(observed.withColumn("peer", F.coalesce("peer", F.lit("(none)"))))
     scale = observed.agg(F.avg(F.abs("value"))).first()[0] or 1.0
     level = reliable_checkpoint(observed.groupBy(*PAIR).agg(F.avg("value").alias("level")))
-    shift = None
+
+    def shifts(levels: DataFrame) -> DataFrame:
+        with_level = join_on(observed, levels, PAIR)
+        return with_level.groupBy("series_code", "peer", "year").agg(
+            F.avg(F.col("value") - F.col("level")).alias("shift")
+        )
+
     iterations = 0
     for iterations in range(1, max_iter + 1):
-        with_level = join_on(observed, level, PAIR)
-        new_shift = reliable_checkpoint(
-            with_level.groupBy("series_code", "peer", "year").agg(F.avg(F.col("value") - F.col("level")).alias("shift"))
-        )
-        with_shift = join_on(observed, new_shift, ["series_code", "peer", "year"])
+        with_shift = join_on(observed, shifts(level), ["series_code", "peer", "year"])
         new_level = reliable_checkpoint(
             with_shift.groupBy(*PAIR).agg(F.avg(F.col("value") - F.col("shift")).alias("level"))
         )
-        level_change = join_on(level, new_level.withColumnRenamed("level", "_new"), PAIR).agg(
+        change = join_on(level, new_level.withColumnRenamed("level", "_new"), PAIR).agg(
             F.max(F.abs(F.col("level") - F.col("_new")))
         ).first()[0] or 0.0
-        shift_change = 0.0
-        if shift is not None:
-            shift_change = join_on(shift, new_shift.withColumnRenamed("shift", "_new"), ["series_code", "peer", "year"]).agg(
-                F.max(F.abs(F.col("shift") - F.col("_new")))
-            ).first()[0] or 0.0
-        level, shift = new_level, new_shift
-        if max(level_change, shift_change) <= tolerance * scale:
+        level = new_level
+        # The shifts are a function of the levels, so settled levels mean
+        # settled estimates.
+        if change <= tolerance * scale:
             break
+    shift = reliable_checkpoint(shifts(level))
     pairs = observed.select(*PAIR, "peer").distinct()
     years = pairs.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
     missing = join_on(years, observed.select(*PAIR, "year"), [*PAIR, "year"], "left_anti")
