@@ -209,9 +209,11 @@ def bad_cell_profile(spark, folder):
 
 
 def quarantine_bad_cells(spark, folder):
-    """Store every non-numeric cell with its address; return the stored set."""
+    """Store the numeric cells and, beside them, every non-numeric cell with
+    its address; return the quarantined set."""
     t = _tables(spark, folder)
     root = work_folder(spark, "quarantine")
+    storage.write_dataset(publish.release_cells(t.wide), root, "release_cells")
     storage.write_dataset(audit.bad_cells(t.wide), root, "bad_cells")
     return storage.read_declared(spark, root, "bad_cells")
 

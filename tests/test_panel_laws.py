@@ -93,3 +93,31 @@ def test_random_panels_match_sql(spark, lines, twice):
     for strategy in ("auto", "bucketed"):
         assert_same_rows(panel.map_data(*args, strategy=strategy).toPandas(), con.execute(panel.MAP_DATA_SQL).df())
     assert_same_rows(panel.country_year(*args).toPandas(), con.execute(panel.COUNTRY_YEAR_SQL).df())
+
+
+def test_cells_are_numeric_quarantined_or_null(spark, small_dir):
+    from panelcraft.plans import audit, publish
+
+    wide = PanelTables(spark, small_dir).wide
+    years = len(reshape.year_columns(wide))
+    numeric = publish.release_cells(wide).count()
+    bad = audit.bad_cells(wide).count()
+    null = reshape.unpivot_years(wide).where(F.col("value").isNull()).count()
+    assert numeric + bad + null == years * wide.count()
+
+
+def test_header_validation_names_the_problem(spark, small_dir):
+    import pytest
+
+    from panelcraft.plans import audit
+
+    wide = PanelTables(spark, small_dir).wide
+    audit_report = audit.validate_year_headers(wide).collect()
+    report = {r.column_name: r for r in audit_report}
+    assert report["y1995"].is_year and report["y1995"].year == 1995
+    assert not report["source_file"].is_year and report["source_file"].year is None
+    assert [r.position for r in audit_report] == list(range(1, len(wide.columns) + 1))
+    with pytest.raises(reshape.SheetLayoutError, match="1995 total"):
+        audit.validate_year_headers(wide.withColumnRenamed("y1995", "1995 total"))
+    with pytest.raises(reshape.SheetLayoutError, match="series_code"):
+        audit.validate_year_headers(wide.drop("series_code"))
