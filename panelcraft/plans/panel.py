@@ -170,9 +170,14 @@ def country_year(
 def compact_country_rows(wide: DataFrame, entities: DataFrame, indexed_series: DataFrame) -> DataFrame:
     """Country rows that carry the id of their series-sheet row instead of
     the series topic and (long) definition; fan-out copies keep distinct ids."""
+    return attach_series_rows(country_rows_by_file(wide, entities).drop("source_file"), indexed_series)
+
+
+def country_rows_by_file(wide: DataFrame, entities: DataFrame) -> DataFrame:
+    """Country-side numeric rows with entity attributes and their source
+    file, before any series attributes are attached."""
     long = join_country(unpivot_years(wide), entities)
-    keyed = left_join_dimension(long, indexed_series, SERIES_KEYS, ["_series_row"])
-    numeric = keyed.where(is_numeric("value")).where(~aggregate_flag("region", AGGREGATE_MARKER))
+    numeric = long.where(is_numeric("value")).where(~aggregate_flag("region", AGGREGATE_MARKER))
     number = F.col("value").try_cast("double")
     return numeric.select(
         "country_code",
@@ -182,10 +187,15 @@ def compact_country_rows(wide: DataFrame, entities: DataFrame, indexed_series: D
         "year",
         F.when(number == 0.0, F.lit(0.0)).otherwise(number).alias("value"),
         *ENTITY_ATTRIBUTES,
-        "_series_row",
+        "source_file",
     )
 
 
+def attach_series_rows(rows: DataFrame, indexed_series: DataFrame) -> DataFrame:
+    """Fan rows out to their series-sheet rows, carrying only the row ids."""
+    return left_join_dimension(rows, indexed_series, SERIES_KEYS, ["_series_row"])
+
+
 def score_country_rows(
     rows: DataFrame, polarity: DataFrame, strategy: str = "auto", indexed_series: DataFrame | None = None
 ) -> DataFrame:
