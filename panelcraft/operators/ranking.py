@@ -15,7 +15,9 @@ bucketed strategy here instead
 
 Because buckets are value ranges, equal values share a bucket, and the counts
 are exact.  The ``window`` strategy is the plain formulation over distinct
-values, kept for small inputs and as the cross-check in tests.
+values.  The default, ``auto``, first measures the largest group: when every
+group fits one task (``MAX_GROUP_ROWS``) it sorts each group once, otherwise
+it takes the bucketed path.  All strategies give identical results.
 """
 
 from __future__ import annotations
@@ -70,8 +72,9 @@ def distinct_value_ranks(
     smaller value, ``_eq`` rows with this value, ``_n`` rows in the group.
 
     ``auto`` picks ``window`` when the largest group fits one task and
-    ``bucketed`` otherwise.  NULL values are ignored.  An empty ``group_cols`` ranks the whole frame.
-    With the bucketed strategy the result also carries ``_bucket``.
+    ``bucketed`` otherwise.  NULL values are ignored.  An empty ``group_cols``
+    ranks the whole frame.  With the bucketed strategy the result also
+    carries ``_bucket``.
     """
     group = list(group_cols)
     if not group:
@@ -128,7 +131,9 @@ def distinct_value_ranks(
 def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
     """Row count of the largest group (one small aggregate job)."""
     group = list(group_cols)
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")) if group else df.select(F.count(F.lit(1)).alias("_rows"))
+    if not group:
+        return df.count()
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
     top = sizes.agg(F.max("_rows")).first()[0]
     return int(top or 0)
 
