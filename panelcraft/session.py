@@ -93,3 +93,29 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def recommended_settings(input_bytes: int, task_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for running the panel jobs on ``input_bytes`` of data.
+
+    Shuffles start with enough partitions for ``task_bytes`` per task and let
+    adaptive execution coalesce small ones and split skewed joins; scans
+    split files into ``task_bytes`` pieces; streams keep their (large)
+    deduplication state in RocksDB.  Apply when building the session, for
+    example ``SparkSession.builder.config(map=recommended_settings(n))``.
+    """
+    partitions = max(200, -(-input_bytes // task_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -138,3 +138,13 @@ def test_broadcast_needs_both_bounds(spark):
     assert hinted(broadcast_if_small(df))
     assert not hinted(broadcast_if_small(df, max_bytes=1000))
     assert not hinted(broadcast_if_small(df, max_rows=5))
+
+
+def test_recommended_settings_scale_with_input():
+    from panelcraft.session import recommended_settings
+
+    small = recommended_settings(10 * 1024**3)
+    large = recommended_settings(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
