@@ -166,6 +166,7 @@ def with_value_ranks(
     strategy: str = "auto",
     buckets: int = DEFAULT_BUCKETS,
     max_group_rows: int = MAX_GROUP_ROWS,
+    group_size_bound: int | None = None,
 ) -> DataFrame:
     """``df`` with ``_lt``, ``_eq`` and ``_n`` attached to every row.
 
@@ -174,11 +175,13 @@ def with_value_ranks(
     window; otherwise the bucketed strategy spreads large groups over many
     tasks.  With ``bucketed`` and ``window`` rows are joined back to their
     distinct value's counts; a heavily repeated value is one skewed join key,
-    which adaptive execution splits.
+    which adaptive execution splits.  ``group_size_bound``, a known upper
+    bound on group sizes, lets ``auto`` skip measuring them.
     """
     group = list(group_cols)
     if strategy == "auto":
-        if largest_group(df, group) <= max_group_rows:
+        bounded = group_size_bound is not None and group_size_bound <= max_group_rows
+        if bounded or largest_group(df, group) <= max_group_rows:
             return _row_window_ranks(df, group, value_col)
         strategy = "bucketed"
     ranks = distinct_value_ranks(df, group, value_col, strategy, buckets)
@@ -227,13 +230,14 @@ def directional_percentile(
     out_col: str = "value_percentile",
     name_col: str = "series_name",
     strategy: str = "auto",
+    group_size_bound: int | None = None,
 ) -> DataFrame:
     """Add the direction-aware 0-100 score of ``value_col`` within each group.
 
     A series whose name the polarity table lists as high-is-bad scores
     ``1 - percent rank`` (not a descending sort, so ties keep equal scores).
     """
-    ranked = with_value_ranks(df, group_cols, value_col, strategy)
+    ranked = with_value_ranks(df, group_cols, value_col, strategy, group_size_bound=group_size_bound)
     flagged = flag_polarity(ranked, polarity, name_col)
     return flagged.withColumn(out_col, directional_score_of()).drop("_lt", "_eq", "_n", "high_value_is_bad")
 

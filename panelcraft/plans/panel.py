@@ -17,6 +17,7 @@ from panelcraft.functions.rounding import rounded_mean_of
 from panelcraft.operators.clean import AGGREGATE_MARKER, aggregate_flag, group_members
 from panelcraft.operators.enrich import (
     ENTITY_ATTRIBUTES,
+    ENTITY_KEYS,
     SERIES_ATTRIBUTES,
     SERIES_KEYS,
     index_rows,
@@ -164,7 +165,26 @@ def country_year(
     """Every country-side numeric observation with its score among countries
     of the same year and series (numbers ranked, not text)."""
     indexed = index_rows(series.select(*SERIES_KEYS, *SERIES_ATTRIBUTES), "_series_row")
-    return score_country_rows(compact_country_rows(wide, entities, indexed), polarity, strategy, indexed)
+    bound = series_year_group_bound(wide, entities, series) if strategy == "auto" else None
+    rows = compact_country_rows(wide, entities, indexed)
+    return score_country_rows(rows, polarity, strategy, indexed, group_size_bound=bound)
+
+
+def _max_key_copies(sheet: DataFrame, keys) -> int:
+    top = sheet.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).agg(F.max("_copies")).first()[0]
+    return max(1, int(top or 0))
+
+
+def series_year_group_bound(wide: DataFrame, entities: DataFrame, series: DataFrame) -> int:
+    """An upper bound on the rows of any (year, series) group of country rows.
+
+    A sheet line adds at most one cell per year, times its entity and series
+    matches, so the bound is the most lines of one series name times the most
+    copies of one key in each sheet.  Counting lines reads a single column of
+    the data sheet, far less than measuring the groups themselves.
+    """
+    lines = wide.groupBy("series_name").agg(F.count(F.lit(1)).alias("_lines")).agg(F.max("_lines")).first()[0]
+    return int(lines or 0) * _max_key_copies(entities, ENTITY_KEYS) * _max_key_copies(series, SERIES_KEYS)
 
 
 def compact_country_rows(wide: DataFrame, entities: DataFrame, indexed_series: DataFrame) -> DataFrame:
@@ -197,7 +217,11 @@ def attach_series_rows(rows: DataFrame, indexed_series: DataFrame) -> DataFrame:
 
 
 def score_country_rows(
-    rows: DataFrame, polarity: DataFrame, strategy: str = "auto", indexed_series: DataFrame | None = None
+    rows: DataFrame,
+    polarity: DataFrame,
+    strategy: str = "auto",
+    indexed_series: DataFrame | None = None,
+    group_size_bound: int | None = None,
 ) -> DataFrame:
     """Score country rows within their (year, series) and conform them to
     the country_year schema.
@@ -205,7 +229,9 @@ def score_country_rows(
     With ``indexed_series`` the rows carry ``_series_row`` and get topic and
     definition only after scoring, so the sort never moves the long texts.
     """
-    scored = directional_percentile(rows.drop("value_exact"), polarity, ["year", "series_name"], strategy=strategy)
+    scored = directional_percentile(
+        rows.drop("value_exact"), polarity, ["year", "series_name"], strategy=strategy, group_size_bound=group_size_bound
+    )
     if indexed_series is not None:
         texts = broadcast_if_small(indexed_series.select("_series_row", *SERIES_ATTRIBUTES))
         scored = join_on(scored, texts, ["_series_row"], "left")
