@@ -241,8 +241,15 @@ def score_country_rows(
 def aggregate_group_rows(
     wide: DataFrame, entities: DataFrame, series: DataFrame, groups: DataFrame, kind: str
 ) -> DataFrame:
-    """Numeric aggregate rows of the listed groups of one kind, taken as given."""
-    aggregates = numeric_rows(wide, entities, series).where(F.col("is_aggregate"))
+    """Numeric aggregate rows of the listed groups of one kind, taken as given.
+
+    Only lines whose entity key is listed as an aggregate can produce such
+    rows, so the sheet is narrowed to them (a semi join with the small set of
+    aggregate keys) before the unpivot and the cell parsing.
+    """
+    aggregate_keys = entities.where(aggregate_flag("region", AGGREGATE_MARKER)).select(*ENTITY_KEYS).distinct()
+    lines = join_on(wide, broadcast_if_small(aggregate_keys), list(ENTITY_KEYS), "left_semi")
+    aggregates = numeric_rows(lines, entities, series).where(F.col("is_aggregate"))
     members = group_members(aggregates, groups, kind)
     name = "agg_income_level" if kind == "income" else "agg_region"
     return conform_schema(members, declared_schema(name))
