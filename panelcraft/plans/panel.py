@@ -109,8 +109,10 @@ def group_means(rows: DataFrame, keys: list[str]) -> DataFrame:
     A hash aggregate with map-side partial sums, so only one partial row per
     group and task is shuffled, however skewed the keys are.
     """
+    # Counting the decimals that are summed (not all rows) keeps a number
+    # too large for the decimal type out of both parts of the mean.
     return rows.groupBy(*keys).agg(
-        F.sum("value_exact").alias("_sum"), F.count(F.lit(1)).alias("n_values")
+        F.sum("value_exact").alias("_sum"), F.count("value_exact").alias("n_values")
     )
 
 
