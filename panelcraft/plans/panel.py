@@ -111,9 +111,10 @@ def group_means(rows: DataFrame, keys: list[str]) -> DataFrame:
     """
     # Counting the decimals that are summed (not all rows) keeps a number
     # too large for the decimal type out of both parts of the mean.
-    return rows.groupBy(*keys).agg(
+    sums = rows.groupBy(*keys).agg(
         F.sum("value_exact").alias("_sum"), F.count("value_exact").alias("n_values")
     )
+    return sums.where(F.col("n_values") > 0)
 
 
 def mean_by_group(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:

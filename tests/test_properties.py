@@ -148,3 +148,15 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_numbers_beyond_decimal_range_leave_the_mean(spark):
+    from panelcraft.plans.panel import rounded_means
+
+    # Made-up rows: one group holds only a number too large for the decimal type.
+    rows = spark.createDataFrame(
+        [("s", "a", "1e40"), ("s", "b", "2"), ("s", "b", "1e40"), ("s", "b", "4")],
+        "series_name string, country_name string, value string",
+    ).withColumn("value_exact", F.col("value").try_cast("decimal(38,10)"))
+    got = {r.country_name: r.value for r in rounded_means(rows, ["series_name", "country_name"]).collect()}
+    assert got == {"b": 3.0}
