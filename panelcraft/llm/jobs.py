@@ -10,11 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm import bpe, language, minhash
-from panelcraft.session import spread_small_scan
+from panelcraft.llm import bpe, language, lattice, minhash, quality, toxicity
+from panelcraft.llm.sampling import sample_per_label
+from panelcraft.session import reliable_checkpoint, spread_small_scan
 from panelcraft.sources.tables import read_table
 
 DOCUMENTS = "documents"
+LABELS = "labels"
+EMBEDDINGS = "embeddings"
 
 
 def _held_out(doc_id: Column) -> Column:
@@ -49,6 +52,40 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``(text, label)`` of about ``most`` training documents of each label."""
+    known = labels.where(~_held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
+    drawn = sample_per_label(known, "label", "doc_id", most)
+    # The sample is bounded by ``most``, so sending it to every executor is safe.
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    docs = read_table(spark, folder, DOCUMENTS)
+    model = quality.train(_labelled(docs, read_table(spark, folder, LABELS), "quality", quality.DOCUMENTS_PER_LABEL))
+    return _scored(docs, quality.score(model, F.col("text")), 0.7)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    docs, labels = read_table(spark, folder, DOCUMENTS), read_table(spark, folder, LABELS)
+    known = dict(labels.where("toxic is not null").where(~_held_out(F.col("doc_id"))).groupBy("toxic").count().collect())
+    weights = {label: max(1.0, count / toxicity.DOCUMENTS_PER_LABEL) for label, count in known.items()}
+    model = toxicity.train(reliable_checkpoint(_labelled(docs, labels, "toxic", toxicity.DOCUMENTS_PER_LABEL)), weights)
+    return _scored(docs, toxicity.score(model, F.col("text")), 0.3)
+
+
+def _scored(docs: DataFrame, score: Column, cut: float) -> DataFrame:
+    rows = spread_small_scan(docs.select("doc_id", "text")).select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= cut).cast("int"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their two-word shingles."""
     return minhash.near_duplicates(read_table(spark, folder, DOCUMENTS), words=2, percent=80)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with one label and a cosine of 0.93 or more."""
+    return lattice.near_duplicates(read_table(spark, folder, EMBEDDINGS), least=0.93)
