@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm import bpe, language, lattice, minhash, quality, toxicity
+from panelcraft.llm import bpe, language, lattice, lines, minhash, mixture, quality, toxicity
 from panelcraft.llm.sampling import sample_per_label
 from panelcraft.session import reliable_checkpoint, spread_small_scan
 from panelcraft.sources.tables import read_table
@@ -89,3 +89,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with one label and a cosine of 0.93 or more."""
     return lattice.near_duplicates(read_table(spark, folder, EMBEDDINGS), least=0.93)
+
+
+def source_weights(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1)) -> dict[str | None, float]:
+    """Weights dealt in turn to the sources by name, a null source last."""
+    names = sorted((s for (s,) in docs.select("source").distinct().collect()), key=lambda s: (s is None, s or ""))
+    return {name: cycle[k % len(cycle)] for k, name in enumerate(names)}
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a weighted mix of half as much again takes from each document."""
+    docs = read_table(spark, folder, DOCUMENTS)
+    drawn = mixture.draw(docs, source_weights(docs), total=1.5, most_repeats=2)
+    return drawn.withColumn("taken", F.size("shards") * F.col("size")).drop("shards")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+    return lines.dedupe_lines(docs)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNKLETTERSS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _GAPS = [0x20, *range(0x09, 0x0E)]
 
@@ -24,9 +24,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _IS_GAP = np.isin(np.arange(256), _GAPS)
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_BYTE[65:91] = _BYTE[97:123]
-_BYTE[_IS_GAP] = 0
+LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+LETTERS[65:91] = LETTERS[97:123]
+LETTERS[_IS_GAP] = 0
 _PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -38,7 +38,7 @@ class _Powers:
     @classmethod
     def upto(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < size:
-            steps = np.full(max(size, CHUNK_BYTES * 2), _BASE, np.uint64)
+            steps = np.full(max(size, CHUNKLETTERSS * 2), _BASE, np.uint64)
             steps[0] = 1
             back = np.full(len(steps), pow(_BASE, -1, 2**64), np.uint64)
             back[0] = 1
@@ -57,7 +57,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def row_chunks(bounds: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+def row_chunks(bounds: np.ndarray, most: int = CHUNKLETTERSS) -> Iterator[tuple[int, int]]:
     """Runs of rows of about ``most`` bytes; a longer row makes a run of its own."""
     row, rows = 0, len(bounds) - 1
     while row < rows:
@@ -66,10 +66,11 @@ def row_chunks(bounds: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = stop
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each row and the index of each row's first word.
 
     Words are runs of bytes other than ASCII white space; A-Z count as a-z.
+    ``letters`` may give each byte another number, 0 to pass over it.
     """
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
@@ -82,10 +83,17 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     if not len(at):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
     up, down = _Powers.upto(len(data))
-    sums = np.add.reduceat(_BYTE[data] * up, at) * down[at]
+    sums = np.add.reduceat((LETTERS if letters is None else letters)[data] * up, at) * down[at]
     return mix(sums), np.searchsorted(at, bounds)
 
 
+def sequence_hashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each row's word sequence; 0 for a row without words."""
+    up, down = _Powers.upto(len(words) + 1)
+    total = np.append(np.uint64(0), np.cumsum(words * up[: len(words)]))
+    return mix((total[first[1:]] - total[first[:-1]]) * down[first[:-1]])
+
+
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Per row the sorted distinct hashes of its ``size``-word shingles.
 
