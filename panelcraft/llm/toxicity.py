@@ -9,6 +9,7 @@ documents that neither dictionary has seen.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -23,14 +24,14 @@ DICTIONARY_BYTES = 64 * 1024
 SURPLUS = 5.5
 MARGINS = (2, 3, 4, 5)
 MOST_HITS = 4
-_LONGEST = 62
+# Up to 62 characters without white space.
+WINDOW = r"[^ \t-\r]{1,62}"
 _CACHED = 500_000
 
 
 def windows(text: Column) -> Column:
     """The windows of a text in lower case: its words, long ones in pieces."""
-    pieces = F.regexp_replace(F.lower(text), rf"(\S{{{_LONGEST}}})(?=\S)", "$1 ")
-    return F.filter(F.split(pieces, r"[ \t-\r]+"), lambda w: w != "")
+    return F.regexp_extract_all(F.lower(text), F.lit(WINDOW), F.lit(0))
 
 
 class _Distance:
@@ -39,6 +40,8 @@ class _Distance:
     def __init__(self, toxic: bytes, ordinary: bytes):
         self._toxic, self._ordinary = (self._compressor(x) for x in (toxic, ordinary))
         self._known: dict[str, int] = {}
+        plain = bytes(range(200, 216))
+        self._frame = len(self._toxic(plain)) - len(plain)
 
     @staticmethod
     def _compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -52,7 +55,9 @@ class _Distance:
             if len(self._known) >= _CACHED:
                 self._known.clear()
             text = b" " + window.encode() + b" "
-            found = self._known[window] = len(self._ordinary(text)) - len(self._toxic(text))
+            size = len(self._toxic(text))
+            # What the toxic dictionary does not shorten cannot be a hit.
+            found = self._known[window] = len(self._ordinary(text)) - size if size < len(text) + self._frame else 0
         return found
 
 
@@ -66,14 +71,14 @@ def count_hits(dictionaries: tuple[bytes, bytes], text: Column) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         distance = _distance(*dictionaries)
-        out = []
-        for row in texts.to_pylist():
-            found = np.fromiter(map(distance, row or ()), np.int64)
+        split, out = re.compile(WINDOW).findall, []
+        for text in texts:
+            found = np.fromiter(map(distance, split((text.as_py() or "").lower())), np.int64)
             out.append([int((found >= margin).sum()) for margin in MARGINS])
         return pa.array(out, pa.list_(pa.int64()))
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "array<long>")(windows(text))
+    return F.arrow_udf(run, "array<long>")(text)
 
 
 def train(examples: DataFrame, weights: dict[int, float]) -> dict:
