@@ -10,6 +10,7 @@ group the first occurrence stays.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -72,7 +73,7 @@ def _describe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
             )
 
 
-def edit_similarity(one: np.ndarray, other: np.ndarray, least: float) -> bool:
+def edit_similarity(one: list[int], other: list[int], least: float) -> bool:
     """Whether insertions and deletions of words leave ``least`` of both lines.
 
     With ``d`` of them between lines of ``n`` and ``m`` words the similarity is
@@ -80,6 +81,9 @@ def edit_similarity(one: np.ndarray, other: np.ndarray, least: float) -> bool:
     """
     n, m = len(one), len(other)
     most = int((1 - least) * (n + m) + 1e-9)
+    # Words that the other line lacks must go in any case.
+    if n + m - 2 * sum((Counter(one) & Counter(other)).values()) > most:
+        return False
     reach = {1: 0}
     for edits in range(most + 1):
         for k in range(-edits, edits + 1, 2):
@@ -159,8 +163,10 @@ def _line_texts(rows: DataFrame, known: DataFrame, pairs: DataFrame) -> DataFram
     """``(key, text)`` of the lines in ``pairs``, read from their first occurrence."""
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     wanted = reliable_checkpoint(known.join(wanted, "key", "left_semi").select("key", "first.*"))
+    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("key", "line")).alias("wanted"))
     found = rows.join(broadcast_if_small(wanted, max_bytes=BROADCAST_BYTES), "id")
-    return reliable_checkpoint(found.select("key", F.split("text", "\n")[F.col("line")].alias("text")))
+    pick = lambda lines: F.transform("wanted", lambda w: F.struct(w["key"].alias("key"), F.get(lines, w["line"]).alias("text")))
+    return reliable_checkpoint(found.select(F.inline(F.transform(F.array(F.split("text", "\n")), pick)[0])))
 
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, least: float = SIMILARITY) -> DataFrame:
