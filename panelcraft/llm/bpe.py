@@ -10,21 +10,25 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.llm.text import row_chunks
 from panelcraft.session import spread_small_scan
 
 # Word pattern of byte-level BPE vocabularies (a published constant).
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-BLOCK_CHARS = 8_000_000
-CACHED_WORDS = 500_000
+# New words of so many bytes of text are merged together.
+BLOCK_BYTES = 4_000_000
+CACHED_WORDS = 400_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -42,6 +46,14 @@ def _gather(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)
 
 
+class _Numbers(dict):
+    """Numbers words from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Vocabulary:
     """Merges and tokens of a byte-level BPE file in ``tokenizers`` format."""
 
@@ -69,8 +81,8 @@ class Vocabulary:
         self._forget()
 
     def _forget(self) -> None:
-        self._known = {token: k for k, token in enumerate(self.specials)}
-        self._ids = np.array([*self.specials.values()], np.int64)
+        self._numbers = _Numbers({token: k for k, token in enumerate(self.specials)})
+        self._ids = np.array([*self.specials.values()], np.int32)
         self._count = np.ones(len(self.specials), np.int64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -137,26 +149,17 @@ class Vocabulary:
             return WORDS.findall(text)
         return [w for part in self._split.split(text) for w in ([part] if part in self.specials else WORDS.findall(part))]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all ``texts`` in a row, and the number of ids of each."""
-        words: list[str] = []
-        ends = [0]
-        for text in texts:
-            words += self._words(text)
-            ends.append(len(words))
-        new = [*(set(words) - self._known.keys())]
-        if len(self._known) + len(new) > CACHED_WORDS:
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Token ids of each of ``texts``."""
+        if len(self._numbers) > CACHED_WORDS:
             self._forget()
-            new = [*(set(words) - self._known.keys())]
-        if new:
-            ids, counts = self.merge([w.encode() for w in new])
-            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-            self._ids, self._count = np.append(self._ids, ids), np.append(self._count, counts)
-        row = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-        length = self._count[row]
+        before = len(self._numbers)
+        rows = [np.fromiter(map(self._numbers.__getitem__, self._words(text)), np.int32) for text in texts]
+        if new := [word.encode() for word in islice(self._numbers, before, None)]:
+            ids, counts = self.merge(new)
+            self._ids, self._count = np.append(self._ids, ids.astype(np.int32)), np.append(self._count, counts)
         starts = np.cumsum(self._count) - self._count
-        total = np.append(0, np.cumsum(length))
-        return self._ids[_gather(starts[row], length)], np.diff(total[ends])
+        return [self._ids[_gather(starts[row], self._count[row])] for row in rows]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` spell; ids outside the vocabulary spell nothing."""
@@ -169,15 +172,11 @@ def _vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    start = chars = 0
-    for stop, text in enumerate(texts):
-        if chars and chars + len(text) > BLOCK_CHARS:
-            yield start, stop
-            start, chars = stop, 0
-        chars += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+def _split(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``BLOCK_BYTES`` by the ``sizes`` of its rows."""
+    bounds = np.append(0, np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)))
+    for start, stop in row_chunks(bounds, BLOCK_BYTES):
+        yield batch.slice(start, stop - start)
 
 
 def read_definition(path: str) -> str:
@@ -199,12 +198,11 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition)
         for batch in batches:
-            texts = batch.column(1).fill_null("").to_pylist()
-            for start, stop in _blocks(texts):
-                ids, counts = vocabulary.encode(texts[start:stop])
-                bounds = np.append(0, np.cumsum(counts)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), lists], ["doc_id", "ids"])
+            for part in _split(batch, pc.binary_length(batch.column(1))):
+                ids = vocabulary.encode(text.as_py() or "" for text in part.column(1))
+                bounds = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return spread_small_scan(rows).mapInArrow(run, "doc_id long, ids array<int>")
@@ -220,9 +218,8 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition)
         for batch in batches:
-            lists = batch.column(1)
-            flat, bounds = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-            texts = [vocabulary.decode(flat[a:b]).decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for part in _split(batch, pc.multiply(batch.column(1).value_lengths(), 4)):
+                texts = [vocabulary.decode(np.asarray(ids.values if ids.is_valid else [], np.int64)).decode("utf-8", "replace") for ids in part.column(1)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
