@@ -90,6 +90,9 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
         column = F.col(field.name)
         if present[field.name] == target.simpleString():
             out.append(column.alias(field.name))
+        elif present[field.name] == "string" and target.typeName() == "double":
+            # Adding zero turns a negative zero into a plain one.
+            out.append((column.try_cast(target) + F.lit(0.0)).alias(field.name))
         elif present[field.name] == "string":
             out.append(column.try_cast(target).alias(field.name))
         else:

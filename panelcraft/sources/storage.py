@@ -103,6 +103,8 @@ def write_dataset(
     elif partition_by:
         rows = cluster_for_partitions(rows, partition_by)
     writer = rows.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    # A session may prefer dynamic overwrites, which would leave old partitions.
+    writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     path = dataset_path(root, name)

@@ -7,8 +7,9 @@ import io
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from panelcraft.operators.schema import declared_schema
+from panelcraft.operators.schema import conform_schema, declared_schema
 from panelcraft.plans.publish import read_country_year_slice
 from panelcraft.sources import storage
 from tests.frames import assert_same_rows
@@ -83,3 +84,22 @@ def test_publish_writes_both_copies(spark, awkward, scratch):
     stored = storage.publish(awkward, scratch, "agg_region", "bi")
     csv_copy = storage.read_declared(spark, f"{scratch}/bi", "agg_region", fmt="csv")
     assert stored.count() == csv_copy.count() == 3
+
+
+def test_overwrite_leaves_no_old_partition(spark, scratch):
+    """Also where the session asks for dynamic partition overwrites."""
+    columns = {f.name: f.dataType.simpleString() for f in declared_schema("country_year").fields}
+    row = lambda year: spark.range(1).select(*[F.lit(year if c == "year" else "1").cast(t).alias(c) for c, t in columns.items()])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for year in ("2010", "2011"):
+            storage.write_dataset(row(year), scratch, "country_year", partition_by=["year", "region"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    stored = storage.read_declared(spark, scratch, "country_year").select(F.col("year").cast("string")).collect()
+    assert [y for (y,) in stored] == ["2011"]
+
+
+def test_negative_zero_becomes_zero(spark):
+    out = conform_schema(spark.createDataFrame([("-0",), ("-1.5",), ("x",)], "value string"), StructType.fromDDL("value double")).collect()
+    assert [str(v) for (v,) in out] == ["0.0", "-1.5", "None"]
