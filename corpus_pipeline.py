@@ -44,9 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to."""
-    definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.decode(bpe.encode(docs, definition), definition)
+    """Token ids of each document; ``bpe.decode`` gives the text back."""
+    return bpe.encode(docs, bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 STAGES = [

@@ -21,14 +21,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.text import row_chunks
+from panelcraft.llm.text import release_memory, row_chunks
 from panelcraft.session import spread_small_scan
 
 # Word pattern of byte-level BPE vocabularies (a published constant).
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # New words of so many bytes of text are merged together.
-BLOCK_BYTES = 4_000_000
-CACHED_WORDS = 400_000
+BLOCK_BYTES = 2_000_000
+CACHED_WORDS = 150_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -78,9 +78,10 @@ class Vocabulary:
         self._lengths = np.array([len(p) for p in parts], np.int64)
         self._starts = np.cumsum(self._lengths) - self._lengths
         self._spelling = np.frombuffer(b"".join(parts), np.uint8)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Empty the cache of words."""
         self._numbers = _Numbers({token: k for k, token in enumerate(self.specials)})
         self._ids = np.array([*self.specials.values()], np.int32)
         self._count = np.ones(len(self.specials), np.int64)
@@ -95,7 +96,7 @@ class Vocabulary:
         sizes = np.array([len(w) for w in words], np.int64)
         symbols = np.append(self._bytes[np.frombuffer(b"".join(words), np.uint8)], -1)
         end = len(symbols) - 1
-        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        after, before = np.arange(1, end + 2, dtype=np.int32), np.arange(-1, end, dtype=np.int32)
         heads = np.cumsum(sizes) - sizes
         after[heads + sizes - 1] = end
         before[heads] = end
@@ -121,7 +122,8 @@ class Vocabulary:
                     heapq.heappush(active, rank)
                 places[rank].append(at[a:b])
 
-        index(np.arange(end))
+        for start in range(0, end, 1 << 17):
+            index(np.arange(start, min(end, start + (1 << 17))))
         while active:
             rank = heapq.heappop(active)
             lists = places.pop(rank)
@@ -152,7 +154,7 @@ class Vocabulary:
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Token ids of each of ``texts``."""
         if len(self._numbers) > CACHED_WORDS:
-            self._forget()
+            self.forget()
         before = len(self._numbers)
         rows = [np.fromiter(map(self._numbers.__getitem__, self._words(text)), np.int32) for text in texts]
         if new := [word.encode() for word in islice(self._numbers, before, None)]:
@@ -203,6 +205,8 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
                 bounds = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
+        vocabulary.forget()
+        release_memory()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return spread_small_scan(rows).mapInArrow(run, "doc_id long, ids array<int>")

@@ -52,6 +52,7 @@ class ContextTrees:
         contexts = [np.unique(np.concatenate([t[k][0] for t in tables])) for k in range(ORDER + 1)]
         offset = np.cumsum([0, *map(len, contexts)])
         chance = np.full((offset[-1] + 1, size, len(tables)), 1 / 256)
+        chance[:, -1] *= 256 - len(seen)
         row = np.full(1, offset[-1])  # of the longest known context, for contexts of k - 1 letters
         for k, known in enumerate(contexts):
             parents = row[known % size ** max(0, k - 1)]
@@ -66,6 +67,7 @@ class ContextTrees:
                 left = np.maximum(np.where(new, 0, below).sum(1, keepdims=True), 1e-12)
                 chance[at, :, x] = np.where(new, counts, escapes * below / left) / (total + escapes)
             row = wider
+        chance[:, -1] /= max(1, 256 - len(seen))  # each byte not seen gets an equal part
         self._row = row.astype(np.int32)
         self._bits = -np.log2(np.maximum(chance, 1e-12)).astype(np.float32).reshape(-1, len(tables))
 
@@ -143,7 +145,7 @@ def predict(model: dict, text: Column) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         trees = _trees(frozen)
-        found = [trees.predict(x) for x in texts.to_pylist()]
+        found = [trees.predict(x.as_py()) for x in texts]
         kinds = [pa.string(), pa.float64(), pa.float64()]
         columns = [pa.array([x[k] for x in found], kind) for k, kind in enumerate(kinds)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])

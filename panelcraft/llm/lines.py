@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import connected_components
-from panelcraft.llm.text import LETTERS, row_chunks, sequence_hashes, text_buffers, word_hashes
+from panelcraft.llm.text import LETTERS, release_memory, row_chunks, sequence_hashes, text_buffers, word_hashes
 from panelcraft.session import broadcast_if_small, reliable_checkpoint, spread_small_scan
 
 MIN_WORDS = 5
@@ -71,6 +71,7 @@ def _describe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
                 [batch.column(0).take(pa.array(row + start)), pa.array(line.astype(np.int32)), pa.array(keys), pa.array(_simhashes(words[own], sizes))],
                 ["id", "line", "key", "sim"],
             )
+    release_memory()
 
 
 def edit_similarity(one: list[int], other: list[int], least: float) -> bool:
@@ -97,15 +98,19 @@ def edit_similarity(one: list[int], other: list[int], least: float) -> bool:
     return False
 
 
+def _words(column: pa.Array) -> Iterator[list[int]]:
+    """The word hashes of each text, a chunk of rows at a time."""
+    data, bounds = text_buffers(column)
+    for start, stop in row_chunks(bounds):
+        words, first = word_hashes(data[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start], _PLAIN)
+        yield from (words[a:b].tolist() for a, b in zip(first, first[1:]))
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = []
-        for k in (2, 3):
-            data, bounds = text_buffers(batch.column(k))
-            words, first = word_hashes(data, bounds, _PLAIN)
-            sides.append([words[a:b].tolist() for a, b in zip(first, first[1:])])
-        keep = [edit_similarity(a, b, least) for a, b in zip(*sides, strict=True)]
+        keep = [edit_similarity(a, b, least) for a, b in zip(_words(batch.column(2)), _words(batch.column(3)), strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    release_memory()
 
 
 def _block_pairs(sim: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import connected_components
-from panelcraft.llm.text import mix, shingle_sets
+from panelcraft.llm.text import mix, release_memory, shingle_sets
 from panelcraft.session import reliable_checkpoint, spread_small_scan
 
 BINS = 256
@@ -72,6 +72,7 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
             ["id", "print", "n_shingles", "key", "bands"],
         )
+    release_memory()
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -81,6 +82,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
             shared = len(np.intersect1d(one, other, assume_unique=True))
             keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    release_memory()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

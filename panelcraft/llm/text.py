@@ -7,11 +7,12 @@ a few numpy operations and no Python string is made.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-CHUNKLETTERSS = 1 << 20
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _GAPS = [0x20, *range(0x09, 0x0E)]
 
@@ -30,20 +31,30 @@ LETTERS[_IS_GAP] = 0
 _PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``size`` powers of the hash base and of its inverse modulo 2**64."""
+    if size <= CHUNK_BYTES + 1:
+        return tuple(x[:size] for x in _chunk_powers())
+    return _new_powers(size)
 
-    up = down = np.ones(1, np.uint64)
 
-    @classmethod
-    def upto(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < size:
-            steps = np.full(max(size, CHUNKLETTERSS * 2), _BASE, np.uint64)
-            steps[0] = 1
-            back = np.full(len(steps), pow(_BASE, -1, 2**64), np.uint64)
-            back[0] = 1
-            cls.up, cls.down = np.cumprod(steps), np.cumprod(back)
-        return cls.up[:size], cls.down
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    out = []
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
+        steps = np.full(size, base, np.uint64)
+        steps[:1] = 1
+        out.append(np.cumprod(steps))
+    return tuple(out)
+
+
+@lru_cache(1)
+def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(CHUNK_BYTES + 1)
+
+
+def release_memory() -> None:
+    """Return freed Arrow buffers to the system, as worker processes live on."""
+    pa.default_memory_pool().release_unused()
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +68,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def row_chunks(bounds: np.ndarray, most: int = CHUNKLETTERSS) -> Iterator[tuple[int, int]]:
+def row_chunks(bounds: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Runs of rows of about ``most`` bytes; a longer row makes a run of its own."""
     row, rows = 0, len(bounds) - 1
     while row < rows:
@@ -82,14 +93,14 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray | None
     at = np.flatnonzero(begins)
     if not len(at):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    up, down = _Powers.upto(len(data))
+    up, down = _powers(len(data))
     sums = np.add.reduceat((LETTERS if letters is None else letters)[data] * up, at) * down[at]
     return mix(sums), np.searchsorted(at, bounds)
 
 
 def sequence_hashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A hash of each row's word sequence; 0 for a row without words."""
-    up, down = _Powers.upto(len(words) + 1)
+    up, down = _powers(len(words) + 1)
     total = np.append(np.uint64(0), np.cumsum(words * up[: len(words)]))
     return mix((total[first[1:]] - total[first[:-1]]) * down[first[:-1]])
 
