@@ -2,7 +2,6 @@
 
 from panelcraft.functions.cells import (
     NUMBER_PATTERN,
-    cell_decimal,
     cell_number,
     is_numeric,
     lenient_number,
@@ -11,7 +10,6 @@ from panelcraft.functions.rounding import rounded_ratio, rounded_mean_of
 
 __all__ = [
     "NUMBER_PATTERN",
-    "cell_decimal",
     "cell_number",
     "is_numeric",
     "lenient_number",

@@ -22,8 +22,8 @@ NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # NaN and infinity spellings in any case, with an optional sign.
 SPECIAL_PATTERN = r"^\s*[+-]?(?i:nan|inf|infinity)\s*$"
 
-# Decimal type used for exact sums and means of cell numbers.
-EXACT_DECIMAL = "decimal(38,10)"
+# Decimal type of ordinary cell numbers; sums of ten billion of them still fit.
+EXACT_DECIMAL = "decimal(28,10)"
 
 _INF = float("inf")
 
@@ -49,16 +49,6 @@ def cell_number(c) -> Column:
     return F.when(is_numeric(c), _no_negative_zero(c.try_cast("double")))
 
 
-def cell_decimal(c) -> Column:
-    """The cell's number as an exact decimal, NULL when not numeric.
-
-    Used for sums and means that must not depend on summation order.  Numbers
-    with more than ten fractional digits are rounded half-up at the tenth.
-    """
-    c = _col(c)
-    return F.when(is_numeric(c), c.try_cast(EXACT_DECIMAL))
-
-
 def lenient_number(c) -> Column:
     """Numeric text as its number, NaN and infinity spellings as those values,
     any other text as NULL."""

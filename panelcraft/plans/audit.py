@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelcraft.functions.cells import is_numeric
 from panelcraft.operators.clean import AGGREGATE_MARKER, aggregate_flag
 from panelcraft.operators.enrich import ENTITY_KEYS, SERIES_KEYS
+from panelcraft.operators.means import group_means
 from panelcraft.operators.ranking import join_on
 from panelcraft.operators.reshape import header_report, unpivot_years, year_columns
 from panelcraft.plans.panel import NUMERIC_SQL, PANEL_LONG_CTE, country_rows
@@ -233,12 +234,12 @@ def aggregate_member_check(
     )
     listed = broadcast_if_small(groups.select("group_name", "group_kind").distinct())
     in_groups = join_on(exploded, listed, ["group_name", "group_kind"])
-    # Decimal sums do not depend on the order in which partial sums arrive.
-    exact_sum = F.sum(F.col("value").cast("decimal(38,10)")).cast("double")
-    totals = in_groups.groupBy("group_name", "group_kind", "series_code", "year").agg(
-        F.count(F.lit(1)).alias("members"),
-        exact_sum.alias("member_sum"),
-        (exact_sum / F.count(F.lit(1))).alias("member_mean"),
+    keys = ["group_name", "group_kind", "series_code", "year"]
+    totals = group_means(in_groups, keys).select(
+        *keys,
+        F.col("n_values").alias("members"),
+        F.col("sum_value").alias("member_sum"),
+        F.col("mean_value").alias("member_mean"),
     )
     names = broadcast_if_small(
         entities.where(aggregate_flag("region", AGGREGATE_MARKER))

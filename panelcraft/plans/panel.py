@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.functions.cells import EXACT_DECIMAL, is_numeric
-from panelcraft.functions.rounding import rounded_mean_of
 from panelcraft.operators.clean import AGGREGATE_MARKER, aggregate_flag, group_members
 from panelcraft.operators.enrich import (
     ENTITY_ATTRIBUTES,
@@ -25,6 +24,7 @@ from panelcraft.operators.enrich import (
     join_series,
     left_join_dimension,
 )
+from panelcraft.operators.means import group_means, rounded_group_means
 from panelcraft.operators.ranking import directional_percentile, join_on
 from panelcraft.operators.reshape import unpivot_years
 from panelcraft.operators.schema import declared_schema, conform_schema
@@ -103,40 +103,20 @@ def country_rows(wide: DataFrame, entities: DataFrame, series: DataFrame) -> Dat
     return numeric_rows(wide, entities, series).where(~F.col("is_aggregate")).drop("is_aggregate")
 
 
-def group_means(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group: exact decimal ``_sum`` and row count ``n_values``.
-
-    A hash aggregate with map-side partial sums, so only one partial row per
-    group and task is shuffled, however skewed the keys are.
-    """
-    # Counting the decimals that are summed (not all rows) keeps a number
-    # too large for the decimal type out of both parts of the mean.
-    sums = rows.groupBy(*keys).agg(
-        F.sum("value_exact").alias("_sum"), F.count("value_exact").alias("n_values")
-    )
-    return sums.where(F.col("n_values") > 0)
+def country_means(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
+    """The rounded mean of the country-side numbers per series and country name."""
+    return rounded_group_means(country_rows(wide, entities, series), ["series_name", "country_name"], F.col("value_exact"))
 
 
 def mean_by_group(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
     """Unrounded mean and count of country-side numbers per series and country name."""
-    sums = group_means(country_rows(wide, entities, series), ["series_name", "country_name"])
-    return sums.select(
-        "country_name",
-        "series_name",
-        (F.col("_sum").cast("double") / F.col("n_values")).alias("value"),
-        F.col("n_values").cast("long").alias("n_values"),
-    )
-
-
-def rounded_means(rows: DataFrame, keys: list[str], digits: int = 1) -> DataFrame:
-    """Per group, the exact mean rounded half away from zero (as ``value``)."""
-    sums = group_means(rows, keys)
-    return sums.select(*keys, rounded_mean_of("_sum", "n_values", digits).alias("value"))
+    means = group_means(country_rows(wide, entities, series), ["series_name", "country_name"], F.col("value_exact"))
+    return means.select("country_name", "series_name", F.col("mean_value").alias("value"), "n_values")
 
 
 def rounded_mean(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
     """Per series and country name, the mean rounded half away from zero to 0.1."""
-    means = rounded_means(country_rows(wide, entities, series), ["series_name", "country_name"])
+    means = country_means(wide, entities, series)
     return means.select("country_name", "series_name", "value")
 
 
@@ -149,7 +129,7 @@ def map_data(
 ) -> DataFrame:
     """Per country and series name: the rounded all-years mean and its 0-100
     direction-aware percentile among countries of the same series."""
-    means = rounded_means(country_rows(wide, entities, series), ["series_name", "country_name"])
+    means = country_means(wide, entities, series)
     if strategy != "window":
         # One row per (series, country): small next to the rows it summarises.
         # Materialising it keeps the ranking passes from re-reading the sheet.

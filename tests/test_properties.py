@@ -7,12 +7,14 @@ import contextlib
 import io
 import random
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcraft.functions.cells import cell_number, is_numeric
 from panelcraft.functions.rounding import rounded_mean_of, rounded_ratio
+from panelcraft.operators.means import group_means, rounded_group_means
 from panelcraft.operators.ranking import distinct_value_ranks, exact_median, with_value_ranks
 from panelcraft.operators.schema import conform_schema, declared_schema
 
@@ -150,13 +152,27 @@ def test_recommended_settings_scale_with_input():
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
-def test_numbers_beyond_decimal_range_leave_the_mean(spark):
-    from panelcraft.plans.panel import rounded_means
-
-    # Made-up rows: one group holds only a number too large for the decimal type.
-    rows = spark.createDataFrame(
-        [("s", "a", "1e40"), ("s", "b", "2"), ("s", "b", "1e40"), ("s", "b", "4")],
-        "series_name string, country_name string, value string",
-    ).withColumn("value_exact", F.col("value").try_cast("decimal(38,10)"))
-    got = {r.country_name: r.value for r in rounded_means(rows, ["series_name", "country_name"]).collect()}
-    assert got == {"b": 3.0}
+def test_means_cover_the_whole_range_of_doubles(spark):
+    # Made-up cells, far outside and inside the range of ordinary decimals.
+    groups = {
+        "huge": ["1e29", "3e29"],
+        "overflow": ["9e27"] * 2,
+        "largest": ["1.5e308"] * 4,
+        "tiny": ["1e-12", "3e-12"],
+        "denormal": ["4e-320"],
+        "cancel": ["1e29", "-1e29", "3"],
+        "below half": ["0.0499999999999"],
+        "half": ["1.00000000001", "1.09999999999"],
+        "plain": ["-2.25", "-2.25"],
+    }
+    rows = spark.createDataFrame([(g, float(c), c) for g, cells in groups.items() for c in cells], "g string, value double, cell string")
+    exact = F.col("cell").try_cast("decimal(28,10)")
+    for given in (None, exact):
+        means = {r.g: r for r in group_means(rows, ["g"], given).collect()}
+        assert means.keys() == groups.keys()
+        for g, cells in groups.items():
+            assert means[g].mean_value == pytest.approx(float(sum(map(Fraction, cells)) / len(cells)), rel=1e-15, abs=0), g
+            assert means[g].n_values == len(cells)
+        rounded = {r.g: r.value for r in rounded_group_means(rows, ["g"], given).collect()}
+        assert rounded["huge"] == 2e29 and rounded["tiny"] == 0.0 and rounded["cancel"] == 1.0
+        assert (rounded["below half"], rounded["half"], rounded["plain"]) == (0.0, 1.1, -2.3)
