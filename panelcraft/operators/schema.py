@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 
@@ -45,8 +46,13 @@ DECLARED_SCHEMAS: dict[str, StructType] = {
     "cell_values": _schema(
         ("country_code", _S), ("series_code", _S), ("year", _I), ("value", _D), ("source_file", _S)
     ),
-    "current_cells": _schema(
-        ("country_code", _S), ("series_code", _S), ("year", _I), ("value", _D), ("rev_id", LongType())
+    "cell_states": _schema(
+        ("country_code", _S),
+        ("series_code", _S),
+        ("year", _I),
+        ("value", _D),
+        ("rev_id", LongType()),
+        ("released_at", TimestampType()),
     ),
     "release_cells": _schema(
         ("source_file", _S),
