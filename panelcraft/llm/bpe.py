@@ -11,7 +11,6 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -21,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.text import release_memory, row_chunks
+from panelcraft.llm.text import one_model, release_memory, row_chunks
 from panelcraft.session import spread_small_scan
 
 # Word pattern of byte-level BPE vocabularies (a published constant).
@@ -169,7 +168,7 @@ class Vocabulary:
         return self._spelling[_gather(self._starts[ids], self._lengths[ids])].tobytes()
 
 
-@lru_cache(1)
+@one_model
 def _vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
@@ -225,5 +224,6 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
             for part in _split(batch, pc.multiply(batch.column(1).value_lengths(), 4)):
                 texts = [vocabulary.decode(np.asarray(ids.values if ids.is_valid else [], np.int64)).decode("utf-8", "replace") for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        release_memory()
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

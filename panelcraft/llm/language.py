@@ -10,7 +10,6 @@ distribution.  The language with the shortest code for the whole text wins.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.llm.sampling import sample_per_label
+from panelcraft.llm.text import one_model
 
 ORDER = 3
 UNKNOWN = "und"
@@ -129,7 +129,7 @@ def train(examples: DataFrame, text_col: str = "text", lang_col: str = "lang", i
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
-@lru_cache(1)
+@one_model
 def _trees(windows: tuple) -> ContextTrees:
     return ContextTrees({lang: (np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)) for lang, a, b in windows})
 

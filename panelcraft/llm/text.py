@@ -6,8 +6,9 @@ a few numpy operations and no Python string is made.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -53,8 +54,30 @@ def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
 
 
 def release_memory() -> None:
-    """Return freed Arrow buffers to the system, as worker processes live on."""
+    """Return freed memory to the system, as worker processes live on."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # in glibc only
+    if trim:
+        trim(0)
+
+
+_MODEL: dict[tuple, object] = {}
+
+
+def one_model(build: Callable) -> Callable:
+    """Keep the last result of ``build`` and drop that of any other function
+    decorated so: a worker process that serves many stages holds one model."""
+
+    @wraps(build)
+    def get(*args):
+        key = (build.__module__, build.__qualname__, args)
+        if key not in _MODEL:
+            _MODEL.clear()
+            release_memory()
+            _MODEL[key] = build(*args)
+        return _MODEL[key]
+
+    return get
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

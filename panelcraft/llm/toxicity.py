@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.llm.text import one_model
+
 DOCUMENTS_PER_LABEL = 10_000
 DICTIONARY_BYTES = 64 * 1024
 SURPLUS = 5.5
@@ -61,7 +62,7 @@ class _Distance:
         return found
 
 
-@lru_cache(1)
+@one_model
 def _distance(toxic: bytes, ordinary: bytes) -> _Distance:
     return _Distance(toxic, ordinary)
 
