@@ -16,6 +16,7 @@ import io
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -36,6 +37,7 @@ _NS = {
 }
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+CELLS_PER_BATCH = 100_000
 
 CELL_SCHEMA = T.StructType(
     [
@@ -65,7 +67,8 @@ def _unescape(text: str) -> str:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Plain or formatted text; phonetic hints are not part of it."""
+    return "".join(t.text or "" for t in [*node.findall("m:t", _NS), *node.findall("m:r/m:t", _NS)])
 
 
 def _number_text(raw: str) -> str:
@@ -99,9 +102,12 @@ def decode_workbook(path: str, content: bytes, sheets: int = 3):
         target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
         member = target if target.startswith("xl/") else f"xl/{target}"
         data = ET.fromstring(book.read(member))
+        number = 0
         for row in data.iter(f"{{{_NS['m']}}}row"):
+            # Rows and cells without an address follow the one before.
+            number, column = int(row.get("r", number + 1)), 0
             for cell in row.findall("m:c", _NS):
-                letters, number = _CELL_REF.match(cell.get("r")).groups()
+                column = _column_number(_CELL_REF.match(cell.get("r")).group(1)) if cell.get("r") else column + 1
                 kind = cell.get("t", "n")
                 value = cell.find("m:v", _NS)
                 if kind == "inlineStr":
@@ -116,19 +122,23 @@ def decode_workbook(path: str, content: bytes, sheets: int = 3):
                     text = "TRUE" if value.text == "1" else "FALSE"
                 else:
                     text = _number_text(value.text or "")
-                yield (path, index, sheet.get("name"), int(number), _column_number(letters), text)
+                yield (path, index, sheet.get("name"), number, column, text)
 
 
 def _decode_batches(batches):
     for batch in batches:
-        rows = []
         for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(decode_workbook(path, content))
-        yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+            cells = decode_workbook(path, content)
+            while rows := list(islice(cells, CELLS_PER_BATCH)):
+                yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
 
 
-def workbook_cells(spark: SparkSession, location: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Every cell of the first three sheets of every workbook under ``location``."""
+def workbook_cells(spark: SparkSession, location: str, pattern: str = "*.[xX][lL][sS]*") -> DataFrame:
+    """Every cell of the first three sheets of every workbook under ``location``.
+
+    Files in the older ``.xls`` format are not passed over; they stop the job
+    with an error that names them.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(location)
     return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
 
@@ -155,15 +165,26 @@ def sheet_table(cells: DataFrame, sheet: int, columns: list[str] | None = None,
     return records.select(*out)
 
 
+def column_name(header: str) -> str:
+    """The library's name for a sheet header: ``Country code`` is
+    ``country_code`` and the year ``1990`` is ``y1990``."""
+    name = "_".join(header.lower().split())
+    return f"y{name}" if re.fullmatch("[0-9]{4}", name) else name
+
+
+def _named(sheet: DataFrame) -> DataFrame:
+    return sheet.toDF(*map(column_name, sheet.columns))
+
+
 def read_workbooks(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(data, entities, series)`` from the first three sheets of every
     workbook under ``location``, each the union of that sheet over all
     workbooks (rows repeated across workbooks stay repeated).  Data lines get
     their workbook as ``source_file`` unless the sheet has such a column."""
     cells = reliable_checkpoint(workbook_cells(spark, location))
-    data = sheet_table(cells, 0, file_col="_workbook")
+    data = _named(sheet_table(cells, 0, file_col="_workbook"))
     if "source_file" in data.columns:
         data = data.drop("_workbook")
     else:
         data = data.withColumnRenamed("_workbook", "source_file")
-    return data, sheet_table(cells, 1), sheet_table(cells, 2)
+    return data, _named(sheet_table(cells, 1)), _named(sheet_table(cells, 2))
