@@ -2,9 +2,10 @@
 
 Two zstandard dictionaries are made from training text: one of windows typical
 of toxic documents, one of windows common in ordinary ones.  A window that the
-toxic dictionary shortens by some bytes more than the ordinary one is a hit.  The
-margin and the probability of each number of hits are calibrated on labelled
-documents that neither dictionary has seen.
+toxic dictionary shortens by some bytes more than the ordinary one is a hit.  How
+many windows the toxic dictionary holds, the margin and the probability of each
+number of hits are calibrated on labelled documents that neither dictionary has
+seen, so rare insults count as soon as they help to tell such documents apart.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.llm.text import one_model
+from panelcraft.session import reliable_checkpoint
 
 DOCUMENTS_PER_LABEL = 10_000
 DICTIONARY_BYTES = 64 * 1024
-SURPLUS = 5.5
+# Windows in the toxic dictionary, to choose from.
+TOXIC_WINDOWS = tuple(2**k for k in range(13))
 MARGINS = (2, 3, 4, 5)
 MOST_HITS = 4
 # Up to 62 characters without white space.
@@ -92,30 +95,44 @@ def train(examples: DataFrame, weights: dict[int, float]) -> dict:
     are collected.  Rows without text or label are ignored.
     """
     rows = examples.where("text is not null and label is not null").select("text", "label", (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("calibrate"))
-    seen = rows.where("not calibrate").dropDuplicates(["text"])
+    seen, unseen = rows.where("not calibrate").dropDuplicates(["text"]), reliable_checkpoint(rows.where("calibrate"))
     sizes = dict(seen.groupBy("label").count().collect())
     share = sizes.get(1, 0) / max(1, sizes.get(0, 0))
     words = seen.select("label", F.explode(F.array_distinct(windows(F.col("text")))).alias("window")).groupBy("window")
-    counted = words.agg(F.sum(F.col("label")).alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+    counted = reliable_checkpoint(words.agg(F.sum(F.col("label")).alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
     expected = F.col("ordinary") * share
-    surplus = (F.col("toxic") - expected) / F.sqrt(F.col("toxic") + expected * share)
-    toxic = _content(counted.where(surplus >= SURPLUS), "toxic")
-    ordinary = _content(counted.where((surplus < SURPLUS) & (F.col("ordinary") > 1)), "ordinary")
-
-    hits = rows.where("calibrate").select("label", count_hits((toxic, ordinary), F.col("text")).alias("hits"))
-    hits = hits.select("label", F.posexplode("hits").alias("margin", "hits")).withColumn("hits", F.least("hits", F.lit(MOST_HITS)))
+    surplus = F.try_divide(F.col("toxic") - expected, F.sqrt(F.col("toxic") + expected * share))
+    typical = _first(counted.where(surplus > 0), surplus, TOXIC_WINDOWS[-1])
+    common = _first(counted.where("ordinary > 1"), F.col("ordinary"), DICTIONARY_BYTES // 4 + TOXIC_WINDOWS[-1])
+
+    best = None
+    for size in sorted({min(n, len(typical)) for n in TOXIC_WINDOWS}):
+        chosen = set(typical[:size])
+        dictionaries = _content(typical[:size]), _content([w for w in common if w not in chosen])
+        for margin, counts in enumerate(_hit_table(unseen, dictionaries, weights)):
+            loss = _loss(counts)
+            if best is None or loss < best[0]:
+                best = loss, {"dictionaries": dictionaries, "margin": margin, "scores": _rising(counts).tolist()}
+    return best[1]
+
+
+def _hit_table(rows: DataFrame, dictionaries: tuple[bytes, bytes], weights: dict[int, float]) -> np.ndarray:
+    """Documents by margin, number of hits and label."""
+    hits = rows.select("label", F.posexplode(count_hits(dictionaries, F.col("text"))).alias("margin", "hits")).withColumn("hits", F.least("hits", F.lit(MOST_HITS)))
     table = np.zeros((len(MARGINS), MOST_HITS + 1, 2))
     for label, margin, found, count in hits.groupBy("label", "margin", "hits").count().collect():
         table[margin, found, label] = count * weights.get(label, 1.0)
-    best = int(np.argmin([_loss(counts) for counts in table]))
-    return {"dictionaries": (toxic, ordinary), "margin": best, "scores": _rising(table[best]).tolist()}
+    return table
+
+
+def _first(counted: DataFrame, order: Column, most: int) -> list[str]:
+    """The ``most`` windows that come first by falling ``order``."""
+    return [w for (w,) in counted.orderBy(order.desc(), "window").select("window").limit(most).collect()]
 
 
-def _content(counted: DataFrame, order: str) -> bytes:
-    """The most frequent windows that fit a dictionary, the most frequent last."""
-    most = counted.orderBy(F.desc(order), "window").select("window").limit(DICTIONARY_BYTES // 4).collect()
-    content = " ".join(["", *(w for (w,) in reversed(most)), ""]).encode()
-    return content[-DICTIONARY_BYTES:] if most else b""
+def _content(chosen: list[str]) -> bytes:
+    """A dictionary of windows, the first of them last, where references are short."""
+    return " ".join(["", *reversed(chosen), ""]).encode()[-DICTIONARY_BYTES:] if chosen else b""
 
 
 def _rising(counts: np.ndarray) -> np.ndarray:

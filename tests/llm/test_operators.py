@@ -187,6 +187,16 @@ def test_toxicity_scores_hold_on_texts_not_seen(spark):
     assert sum((r.score > 0.5) == bool(r.label) for r in out) >= 60
 
 
+def test_insults_of_few_documents_are_learned(spark):
+    # "grumblesnork" stands for an insult in this made-up corpus.
+    draw = random.Random(13)
+    text = lambda toxic: prose(draw, 15) + (" grumblesnork " if toxic else " ") + prose(draw, 15)
+    model = toxicity.train(spark.createDataFrame([(text(k % 8 == 0), int(k % 8 == 0)) for k in range(240)], "text string, label int"), {})
+    fresh = spark.createDataFrame([(text(k % 2), k % 2) for k in range(40)], "text string, label int")
+    out = fresh.select("label", toxicity.score(model, F.col("text")).alias("score")).collect()
+    assert all((r.score > 0.3) == bool(r.label) for r in out)
+
+
 def test_targets_share_again_what_small_sources_cannot_give():
     assert mixture.targets([100, 100, 10], [1, 1, 2], 210, 2) == [95, 95, 20]
     assert mixture.targets([], [], 0, 2) == []
