@@ -1,32 +1,31 @@
 """Removal of repeated and nearly repeated lines.
 
-Lines are compared in a normal form without case, digits' values and most
-punctuation.  Equal lines are counted together.  Different ones get a 64-bit
-SimHash cut into five blocks: hashes that differ in up to three bits agree in
-two whole blocks, so lines are joined on pairs of blocks.  Lines whose
-hashes are close are compared by edit distance over words, and of each connected
-group the first occurrence stays.
+Short lines repeat another one if all their words are equal.  Longer ones are
+compared in a normal form without case, digits' values and most punctuation.
+Equal lines are counted together.  Different ones are described by MinHashes of
+their word pairs; lines that agree in a band of these are compared by edit
+distance over words, and of each connected group the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.components import connected_components
-from panelcraft.llm.text import LETTERS, release_memory, row_chunks, sequence_hashes, text_buffers, word_hashes
+from panelcraft.llm.components import connected_components, pairs_between_groups
+from panelcraft.llm.text import LETTERS, mix, release_memory, row_chunks, sequence_hashes, text_buffers, word_hashes
 from panelcraft.session import broadcast_if_small, reliable_checkpoint, spread_small_scan
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
-BLOCKS = 5
-DISTANCE = 3
+# Lines that share four fifths of their words agree in one band of 20 nearly always.
+BANDS = 20
+BAND_ROWS = 3
 # Above this size the join with the documents is a shuffled one.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -40,17 +39,30 @@ def _plain_letters() -> np.ndarray:
 
 
 _PLAIN = _plain_letters()
-
-
-def _simhashes(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each row with words, the majority of each bit of its word hashes."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.add.reduceat(bits, first[:-1], axis=0, dtype=np.int32)
-    return np.packbits(sums * 2 > np.diff(first)[:, None], axis=1).view(np.int64).ravel()
+_EXACT = LETTERS.copy()
+_EXACT[65:91] = mix(np.arange(1001, 1027, dtype=np.uint64))
+# First bytes of Chinese and Japanese letters, which have no white space between words.
+_ALONE = (np.arange(256) >= 0xE3) & (np.arange(256) <= 0xE9)
+_SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _bands(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each row with words, ``BANDS`` numbers made of MinHashes of its
+    pairs of neighbouring words; the end of the row counts as a word."""
+    after = np.append(words[1:], np.uint64(0))
+    after[first[1:] - 1] = 0
+    pairs, out = mix(words * np.uint64(3) + after + np.uint64(1)), np.zeros((len(first) - 1, BANDS), np.uint64)
+    for k, seed in enumerate(_SEEDS):
+        mixed = pairs * seed
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= _SEEDS[0]
+        out[:, k // BAND_ROWS] += np.minimum.reduceat(mixed, first[:-1]) * seed
+    return (mix(out) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """``(id, line, key, sim)`` of all lines of ``least`` words or more."""
+    """``(id, line, key, bands)`` of all lines with a word; those of fewer than
+    ``least`` words have no bands."""
     for batch in batches:
         data, bounds = text_buffers(batch.column(1))
         for start, stop in row_chunks(bounds):
@@ -58,18 +70,23 @@ def _describe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
             breaks = np.flatnonzero(part == 10)
             begins = np.sort(np.concatenate([edges[:-1], breaks + 1]), kind="stable")
             count = 1 + np.diff(np.searchsorted(breaks, edges))
-            words, first = word_hashes(part, np.append(begins, len(part)), _PLAIN)
-            full = np.flatnonzero(np.diff(first) >= least)
-            if not len(full):
+            words, first = word_hashes(part, np.append(begins, len(part)), _PLAIN, _ALONE)
+            sizes = np.diff(first)
+            filled = np.flatnonzero(sizes)
+            if not len(filled):
                 continue
-            row = np.repeat(np.arange(stop - start), count)[full]
-            line = full - (np.cumsum(count) - count)[row]
-            own = np.repeat(np.diff(first) >= least, np.diff(first))
-            sizes = np.append(0, np.cumsum(np.diff(first)[full]))
-            keys = sequence_hashes(words, first)[full].view(np.int64)
+            keys, short = sequence_hashes(words, first), sizes < least
+            length = np.diff(np.append(begins, len(part)))
+            exact = word_hashes(part[np.repeat(short, length)], np.append(0, np.cumsum(length[short])), _EXACT)
+            keys[short] = mix(sequence_hashes(*exact) + np.uint64(1))
+            row = np.repeat(np.arange(stop - start), count)[filled]
+            line = filled - (np.cumsum(count) - count)[row]
+            long = ~short[filled]
+            bands = _bands(words[np.repeat(~short, sizes)], np.append(0, np.cumsum(sizes[~short]))) if long.any() else np.empty((0, BANDS), np.int32)
+            offsets = pa.array(np.append(0, np.cumsum(long * BANDS)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row + start)), pa.array(line.astype(np.int32)), pa.array(keys), pa.array(_simhashes(words[own], sizes))],
-                ["id", "line", "key", "sim"],
+                [batch.column(0).take(pa.array(row + start)), pa.array(line.astype(np.int32)), pa.array(keys[filled].view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
+                ["id", "line", "key", "bands"],
             )
     release_memory()
 
@@ -102,7 +119,7 @@ def _words(column: pa.Array) -> Iterator[list[int]]:
     """The word hashes of each text, a chunk of rows at a time."""
     data, bounds = text_buffers(column)
     for start, stop in row_chunks(bounds):
-        words, first = word_hashes(data[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start], _PLAIN)
+        words, first = word_hashes(data[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start], _PLAIN, _ALONE)
         yield from (words[a:b].tolist() for a, b in zip(first, first[1:]))
 
 
@@ -113,33 +130,26 @@ def _confirm(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
     release_memory()
 
 
-def _block_pairs(sim: Column) -> Column:
-    """A bucket for each pair of the five blocks of a SimHash."""
-    edges = [round(64 * k / BLOCKS) for k in range(BLOCKS + 1)]
-    masks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
-    pairs = [masks[i] | masks[j] for i, j in combinations(range(BLOCKS), 2)]
-    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in pairs]
-    return F.array(*[F.xxhash64(F.lit(k), sim.bitwiseAND(F.lit(m))) for k, m in enumerate(signed)])
-
-
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, least: float = SIMILARITY) -> DataFrame:
     """``(id, drop)``: the numbers, from 0, of the lines that repeat an earlier one.
 
     The first occurrence of a group is the one in the document with the
     smallest id, and the first line there.  Lines of fewer than ``min_words``
-    words are never dropped.  Null and empty texts have no lines to drop; rows
+    words must be equal to count as repeated; blank lines stay.  Null and empty texts have no lines to drop; rows
     without an id are not compared.  Rows that repeat an id should have been
     merged before: their lines count as lines of one document.
     """
     rows = spread_small_scan(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null"))
-    lines = reliable_checkpoint(rows.mapInArrow(lambda batches: _describe(batches, min_words), "id long, line int, key long, sim long"))
-    known = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("times"), F.min("sim").alias("sim"))
-    known = reliable_checkpoint(known)
+    lines = reliable_checkpoint(rows.mapInArrow(lambda batches: _describe(batches, min_words), "id long, line int, key long, bands array<int>"))
+    known = lines.groupBy("key").agg(F.min(F.struct("id", "line", "bands")).alias("first"), F.count(F.lit(1)).alias("times"))
+    known = reliable_checkpoint(known.select("key", "times", F.struct("first.id", "first.line").alias("first"), "first.bands"))
 
-    pairs = reliable_checkpoint(_candidates(known))
-    texts = _line_texts(rows, known, pairs)
-    full = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
-    groups = connected_components(full.mapInArrow(lambda batches: _confirm(batches, least), "a long, b long"))
+    live = _shared_buckets(known)
+    texts = _line_texts(rows, known, live)
+    stars = live.where("key != hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
+    links = _confirmed(stars, texts, least)
+    rest = _confirmed(pairs_between_groups(live, connected_components(links)), texts, least)
+    groups = connected_components(links.union(rest))
 
     grouped = known.join(groups.withColumnRenamed("node", "key"), "key", "left").where("times > 1 or component is not null")
     grouped = grouped.withColumn("component", F.coalesce("component", "key"))
@@ -149,25 +159,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return dropped.groupBy("id").agg(F.collect_set("line").alias("drop"))
 
 
-def _candidates(known: DataFrame) -> DataFrame:
-    """Pairs of different lines whose SimHashes differ in up to three bits.
+def _shared_buckets(known: DataFrame) -> DataFrame:
+    """``(bucket, key, hub)`` of the lines that agree in a band with others.
 
-    Lines of one SimHash are paired with the first of them, and of two close
-    SimHashes only the first lines, so a crowd of alike lines makes a star.
+    The hub is one of them.  All are compared with it first, so a crowd of
+    alike lines makes a star; only what stays apart is compared pair by pair.
     """
-    heads = reliable_checkpoint(known.groupBy("sim").agg(F.min("key").alias("head")))
-    alike = known.join(heads, "sim").where("key != head").select(F.col("head").alias("a"), F.col("key").alias("b"))
-    buckets = heads.select("sim", "head", F.explode(_block_pairs(F.col("sim"))).alias("bucket"))
-    one, other = buckets.toDF("sim_a", "a", "bucket"), buckets.toDF("sim_b", "b", "bucket")
-    close = F.bit_count(F.col("sim_a").bitwiseXOR(F.col("sim_b"))) <= DISTANCE
-    met = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("sim_a") < F.col("sim_b")) & close)
-    return alike.union(met.select("a", "b").distinct())
-
-
-def _line_texts(rows: DataFrame, known: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(key, text)`` of the lines in ``pairs``, read from their first occurrence."""
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    wanted = reliable_checkpoint(known.join(wanted, "key", "left_semi").select("key", "first.*"))
+    buckets = known.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
+    hubs = buckets.groupBy("bucket").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub != last").select("bucket", "hub")
+    return reliable_checkpoint(buckets.join(hubs, "bucket"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    full = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
+    return reliable_checkpoint(full.mapInArrow(lambda batches: _confirm(batches, least), "a long, b long"))
+
+
+def _line_texts(rows: DataFrame, known: DataFrame, live: DataFrame) -> DataFrame:
+    """``(key, text)`` of the lines in ``live``, read from their first occurrence."""
+    wanted = reliable_checkpoint(known.join(live.select("key").distinct(), "key", "left_semi").select("key", "first.*"))
     wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("key", "line")).alias("wanted"))
     found = rows.join(broadcast_if_small(wanted, max_bytes=BROADCAST_BYTES), "id")
     pick = lambda lines: F.transform("wanted", lambda w: F.struct(w["key"].alias("key"), F.get(lines, w["line"]).alias("text")))

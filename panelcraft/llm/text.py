@@ -100,11 +100,12 @@ def row_chunks(bounds: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = stop
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray | None = None, alone: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each row and the index of each row's first word.
 
     Words are runs of bytes other than ASCII white space; A-Z count as a-z.
-    ``letters`` may give each byte another number, 0 to pass over it.
+    ``letters`` may give each byte another number, 0 to pass over it, and
+    ``alone`` tells the bytes that begin a new word wherever they stand.
     """
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
@@ -113,6 +114,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray | None
     begins[1:] &= gap[:-1]
     heads = bounds[:-1][bounds[:-1] < len(data)]
     begins[heads] = ~gap[heads]
+    if alone is not None:
+        begins |= alone[data]
     at = np.flatnonzero(begins)
     if not len(at):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)

@@ -102,12 +102,27 @@ def test_lines_keep_the_first_of_each_group(spark):
     own = [prose(draw, 12) for _ in range(6)]
     texts = [f"{own[0]}\n{notice}", f"{notice.upper()}\n{own[1]}\nshort", f"{own[2]}\n\n{own[2]}\nshort", f"{own[3]}\n{own[1]}!", None, "", notice]
     out = [r.text for r in lines.dedupe_lines(frame(spark, texts)).orderBy("doc_id").collect()]
-    assert out == [texts[0], f"{own[1]}\nshort", f"{own[2]}\n\nshort", own[3], None, "", ""]
+    assert out == [texts[0], f"{own[1]}\nshort", f"{own[2]}\n", own[3], None, "", ""]
     words = lambda t: t.split()
     assert lines.edit_similarity(words(notice), words(near), 0.9)
     assert not lines.edit_similarity(words(own[0]), words(own[1]), 0.8)
 
 
+def test_lines_with_a_changed_word_are_found(spark):
+    draw = random.Random(14)
+    first = [prose(draw, draw.randint(10, 40)).split() for _ in range(100)]
+    changed = [[*w[:5], "changed", *w[6:]] for w in first]
+    out = lines.dedupe_lines(frame(spark, ["\n".join(map(" ".join, x)) for x in (first, changed)])).orderBy("doc_id").collect()
+    assert out[0].text.count("\n") == 99
+    assert len(out[1].text.splitlines()) <= 2
+
+
+def test_short_lines_and_lines_without_spaces_repeat_only_if_equal(spark):
+    texts = ["Page 12\n你好世界今天天气很好\n---", "Page 13\nPage 12\n***\n\n你好世界今天天气很好", "page 12\n---\n你好世界今天天气真好"]
+    out = [r.text for r in lines.dedupe_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert out == [texts[0], "Page 13\n***\n", "page 12"]
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(30, 16))
