@@ -165,7 +165,9 @@ def _shared_buckets(known: DataFrame) -> DataFrame:
     The hub is one of them.  All are compared with it first, so a crowd of
     alike lines makes a star; only what stays apart is compared pair by pair.
     """
-    buckets = known.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
+    bucket = F.shiftleft(F.col("band").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(F.lit(2**32 - 1)))
+    # Dealt out once for both the hubs and the join with them.
+    buckets = known.select("key", F.posexplode("bands").alias("band", "value")).select("key", bucket.alias("bucket")).repartition("bucket")
     hubs = buckets.groupBy("bucket").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub != last").select("bucket", "hub")
     return reliable_checkpoint(buckets.join(hubs, "bucket"))
 
