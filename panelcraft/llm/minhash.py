@@ -5,7 +5,8 @@ hashes are its signature; an empty bin borrows the value of a filled bin in an
 order that is fixed per bin (optimal densification).  Bands of the signature
 name buckets.  Documents of a bucket are compared with its most typical member
 only, so candidate pairs grow with the bucket's size and not with its square;
-a second pass settles the buckets that still hold several groups.  Every
+a second pass compares the buckets' leaders with members of other groups, and a
+last one all pairs of different groups that are left.  Every
 candidate pair is confirmed on the full shingle sets.
 """
 
@@ -16,17 +17,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.llm.components import connected_components
+from panelcraft.llm.components import connected_components, pairs_between_groups
 from panelcraft.llm.text import mix, release_memory, shingle_sets
-from panelcraft.session import reliable_checkpoint, spread_small_scan
+from panelcraft.session import broadcast_if_small, reliable_checkpoint, spread_small_scan
 
 BINS = 256
 BAND_ROWS = 6
 LEADERS = 4
 SMALL_BUCKET = 64
+# Above this size the join with the documents is a shuffled one.
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 @lru_cache(1)
@@ -96,8 +99,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     group of rows with an equal set and is never the one kept.  Rows that repeat an id are kept or dropped alike.
     Only the id and text columns are read, so other columns cannot clash.
     """
-    text = F.col(text_col)
-    rows = spread_small_scan(docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("print")))
+    _, named = _grouped(docs, id_col, text_col, words, percent)
+    first = named.where("key is not null").groupBy("component").agg(F.min("id").alias("first_id"))
+    component = F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("first_id"))
+    return named.join(first, "component", "left").select(
+        F.col("id").alias("doc_id"),
+        "n_shingles",
+        component.alias("component_id"),
+        F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"),
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with exactly one row of each group of near-duplicates.
+
+    It is a row with the group's smallest id.  Rows that repeat both id and
+    text count as one; rows of one id with different texts are told apart.
+    Rows without an id stay.
+    """
+    print_, named = _grouped(docs, id_col, text_col, words, percent)
+    rows = named.where("id is not null").groupBy("id", "print").agg(F.first("key").alias("key"), F.first("component").alias("component"), F.count(F.lit(1)).alias("times"))
+    rows = reliable_checkpoint(rows)
+    first = rows.where("key is not null").groupBy("component").agg(F.min(F.struct("id", "print")).alias("first"))
+    rows = rows.join(first, "component", "left").withColumn("copy", F.coalesce(F.struct("id", "print") != F.col("first"), F.lit(False)))
+    marked = reliable_checkpoint(rows.where("copy or times > 1").select("id", "print", "copy"))
+
+    def matching(some: DataFrame, how: str) -> DataFrame:
+        some = broadcast_if_small(some, max_bytes=BROADCAST_BYTES)
+        return docs.join(some, (docs[id_col].cast("long") == some["id"]) & (print_ == some["print"]), how)
+
+    return matching(marked, "left_anti").union(matching(marked.where("not copy"), "left_semi").dropDuplicates([id_col, text_col]))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> tuple[Column, DataFrame]:
+    """How a text is named, and ``(id, print, n_shingles, key, component)`` of each row."""
+    text = docs[text_col]
+    rows = spread_small_scan(docs.select(docs[id_col].cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("print")))
     described = reliable_checkpoint(
         rows.mapInArrow(lambda batches: _describe(batches, words), "id long, print long, n_shingles long, key binary, bands array<long>")
     )
@@ -115,19 +152,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(links)
 
     rest = _unsettled(live, groups)
-    links = links.union(_confirmed(rest, texts, words, percent))
+    links = reliable_checkpoint(links.union(_confirmed(rest, texts, words, percent)))
     groups = connected_components(links)
 
-    named = described.select("id", "n_shingles", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
-    named = named.withColumn("component", F.coalesce("component", "key"))
-    first = named.where("key is not null").groupBy("component").agg(F.min("id").alias("first_id"))
-    component = F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("first_id"))
-    return named.join(first, "component", "left").select(
-        F.col("id").alias("doc_id"),
-        "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"),
-    )
+    rest = pairs_between_groups(live, groups, above=SMALL_BUCKET)
+    groups = connected_components(links.union(_confirmed(rest, texts, words, percent)))
+
+    named = described.select("id", "print", "n_shingles", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
+    return F.xxhash64(text), named.withColumn("component", F.coalesce("component", "key"))
 
 
 def _texts(rows: DataFrame, described: DataFrame, live: DataFrame) -> DataFrame:
@@ -148,8 +180,7 @@ def _unsettled(live: DataFrame, groups: DataFrame) -> DataFrame:
     In a bucket of up to ``SMALL_BUCKET`` members all lead, so all its pairs
     of different groups are compared.  Elsewhere the members outside the
     largest group are compared with its ``LEADERS`` most typical members.
-    Documents that share an alteration, and so resemble each other more than
-    the typical member, also share the small buckets of that alteration.
+    That joins most groups, so that few pairs are left for the last pass.
     """
     placed = live.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
