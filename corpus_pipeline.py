@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm import bpe, jobs, language, lines, minhash, mixture
-from panelcraft.session import broadcast_if_small, work_folder
+from panelcraft.session import work_folder
 from panelcraft.sources.tables import read_table
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is told; texts without a letter go."""
@@ -33,9 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
-    groups = minhash.near_duplicates(docs, words=5, percent=80)
-    copies = groups.where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(broadcast_if_small(copies, max_bytes=BROADCAST_BYTES), "doc_id", "left_anti").select(docs.columns)
+    return minhash.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.session import reliable_checkpoint
@@ -57,7 +57,7 @@ def split_quotas(quotas: dict[int, int], shards: int, seed: int) -> list[dict[in
     return split_quotas(left, half, seed) + split_quotas(right, shards - half, seed + 1)
 
 
-def draw(docs: DataFrame, weights: dict[str | None, float], total: float = 1.0, most_repeats: int = 2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def draw(docs: DataFrame, weights: dict[str | None, float], total: float = 1.0, most_repeats: int = 2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", key: Column | None = None) -> DataFrame:
     """Decide how often each document enters the mix, and into which shards.
 
     ``weights`` names the share of each source; sources that it leaves out
@@ -67,10 +67,11 @@ def draw(docs: DataFrame, weights: dict[str | None, float], total: float = 1.0,
     entry for each time it is taken.  A source's words come within half a
     document of its target, and no row is taken over ``most_repeats`` times.
     A null text has no words; a null source is a source of its own.  Rows that
-    repeat an id are drawn one by one.  Equal input and seed give an equal
-    mix.
+    repeat an id are drawn one by one; ``key`` may name them and is then
+    returned too.  Equal input and seed give an equal mix.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.col(source_col).alias("source"))
+    keys = [] if key is None else ["key"]
+    rows = docs.select(*[key.alias(k) for k in keys], F.col(id_col).alias("doc_id"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.col(source_col).alias("source"))
     rows = reliable_checkpoint(rows)
     spark = docs.sparkSession
     sizes = dict(rows.groupBy("source").agg(F.sum("size")).collect())
@@ -106,12 +107,12 @@ def draw(docs: DataFrame, weights: dict[str | None, float], total: float = 1.0,
     home = ranked.join(draws, ["number", "draw"]).groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard")))["shard"].alias("shards"))
     home = blocks.select("number", "block", "start").join(home, ["number", "block"], "left")
 
-    earlier = Window.partitionBy("number", "block").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("number", "block").orderBy("order", "doc_id", "size", *keys).rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("inside", F.coalesce(F.sum("size").over(earlier), F.lit(0))).join(home, ["number", "block"])
     middle = F.col("start") + F.col("inside") + F.col("size") / 2
     times = F.when(F.col("size") > 0, F.ceil((F.col("target") - middle) / F.col("source_size"))).otherwise(0)
     shards_taken = F.slice(F.coalesce("shards", F.array().cast("array<int>")), 1, F.greatest(F.lit(0), times).cast("int"))
-    return placed.select("doc_id", "size", "source_size", "target", shards_taken.alias("shards"))
+    return placed.select(*keys, "doc_id", "size", "source_size", "target", shards_taken.alias("shards"))
 
 
 def _table(spark, rows: list[dict], schema: str) -> DataFrame:
@@ -123,9 +124,13 @@ def mix(docs: DataFrame, weights: dict[str | None, float], total: float = 1.0, m
     """The mixed documents with all their columns, shuffled within each shard.
 
     Rows of one shard lie in one partition, in random order.  See ``draw``;
-    ids must be unique here, and rows without an id are left out.
+    rows without an id are left out.  Rows are told apart by all their
+    columns, and of equal ones each is taken as often as it is drawn.
     """
-    taken = draw(docs, weights, total, most_repeats, seed, id_col, **columns).select("doc_id", F.posexplode("shards").alias("copy", "shard"))
-    chosen = docs.alias("d").join(taken.alias("t"), F.col(f"d.{id_col}") == F.col("t.doc_id"))
-    rows = chosen.select(F.struct("d.*").alias("row"), "t.shard", F.xxhash64(F.lit(seed), "t.doc_id", "t.copy").alias("place"))
-    return rows.repartition("shard").sortWithinPartitions("shard", "place").select("row.*")
+    key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = draw(docs, weights, total, most_repeats, seed, id_col, key=key, **columns).where("doc_id is not null")
+    taken = taken.select("key", "doc_id", F.posexplode("shards").alias("copy", "shard"))
+    # Equal rows are one here, as each of their draws is a row of its own.
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).dropDuplicates(["key"])
+    rows = rows.join(taken, "key").select("row", "shard", "key", F.xxhash64(F.lit(seed), "doc_id", "copy").alias("place"))
+    return rows.repartition("shard").sortWithinPartitions("shard", "place", "key").select("row.*")

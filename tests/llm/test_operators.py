@@ -249,3 +249,10 @@ def test_mixture_meets_targets_and_repeats_at_most_twice(spark):
     assert mixed.columns == docs.columns and mixed.count() == out["shards"].map(len).sum()
     assert sorted(mixed.collect(), key=str) == sorted(mixture.mix(docs.repartition(7), weights, total=1.2).collect(), key=str)
     assert mixture.draw(docs.limit(0), weights).count() == 0
+
+
+def test_rows_that_repeat_an_id_are_mixed_as_often_as_drawn(spark):
+    rows = [(k, f"some words {k}", "a") for k in range(40)] + [(99, "delivered again and again", "a")] * 30 + [(99, "another text", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = mixture.draw(docs, {"a": 1}, total=1.5).agg(F.sum(F.size("shards"))).first()[0]
+    assert mixture.mix(docs, {"a": 1}, total=1.5).count() == drawn <= 2 * len(rows)
