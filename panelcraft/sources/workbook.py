@@ -140,6 +140,11 @@ def workbook_cells(spark: SparkSession, location: str, pattern: str = "*.[xX][lL
     with an error that names them.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(location)
+    return file_cells(files)
+
+
+def file_cells(files: DataFrame) -> DataFrame:
+    """Every cell of the first three sheets of workbooks given as rows ``(path, content)``."""
     return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
@@ -181,7 +186,12 @@ def read_workbooks(spark: SparkSession, location: str) -> tuple[DataFrame, DataF
     workbook under ``location``, each the union of that sheet over all
     workbooks (rows repeated across workbooks stay repeated).  Data lines get
     their workbook as ``source_file`` unless the sheet has such a column."""
-    cells = reliable_checkpoint(workbook_cells(spark, location))
+    return workbook_tables(workbook_cells(spark, location))
+
+
+def workbook_tables(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three tables of ``read_workbooks`` from the workbooks' cells."""
+    cells = reliable_checkpoint(cells)
     data = _named(sheet_table(cells, 0, file_col="_workbook"))
     if "source_file" in data.columns:
         data = data.drop("_workbook")
