@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm import bpe, language, lattice, lines, minhash, mixture, quality, toxicity
+from panelcraft.llm import bpe, exact, language, lattice, lines, minhash, mixture, quality, toxicity
 from panelcraft.llm.sampling import sample_per_label
 from panelcraft.session import reliable_checkpoint, spread_small_scan
 from panelcraft.sources.tables import read_table
@@ -108,3 +108,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one."""
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
     return lines.dedupe_lines(docs)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space only."""
+    return exact.exact_duplicates(read_table(spark, folder, DOCUMENTS))
