@@ -154,7 +154,8 @@ def percent_rank(spark, folder):
     """Percent rank of each country value within its year and series."""
     t = _tables(spark, folder)
     rows = panel.country_rows(t.wide, t.entities, t.series).drop("value_exact")
-    ranked = rank_percent(rows, ["year", "series_name"], "value", "pct_rank")
+    bound = panel.series_year_group_bound(t.wide, t.entities, t.series)
+    ranked = rank_percent(rows, ["year", "series_name"], "value", "pct_rank", group_size_bound=bound)
     return ranked.select("country_code", "country_name", "series_name", "year", "value", "pct_rank")
 
 
@@ -403,11 +404,18 @@ def sink_parquet(spark, folder):
     return storage.read_declared(spark, root, "country_year")
 
 
+def _stored_country_year(spark: SparkSession, folder: str) -> str:
+    """Root folder of a country_year partitioned by year and region."""
+    t = _tables(spark, folder)
+    root = work_folder(spark, "partitioned")
+    rows, complete = panel.country_year_parts(t.wide, t.entities, t.series, t.polarity)
+    storage.write_dataset(rows, root, "country_year", partition_by=publish.COUNTRY_YEAR_PARTITIONS, complete=complete)
+    return root
+
+
 def sink_partitioned(spark, folder):
     """country_year written partitioned by year and region and read back."""
-    root = work_folder(spark, "partitioned")
-    storage.write_dataset(country_year(spark, folder), root, "country_year", partition_by=["year", "region"])
-    return storage.read_declared(spark, root, "country_year")
+    return storage.read_declared(spark, _stored_country_year(spark, folder), "country_year")
 
 
 def sink_csv(spark, folder):
@@ -432,9 +440,7 @@ def run_panel_job(spark, folder):
 
 def read_country_year_slice(spark, folder):
     """One year and region of the stored, partitioned country_year."""
-    root = work_folder(spark, "slice")
-    storage.write_dataset(country_year(spark, folder), root, "country_year", partition_by=["year", "region"])
-    return publish.read_country_year_slice(spark, root, SLICE_YEAR, SLICE_REGION)
+    return publish.read_country_year_slice(spark, _stored_country_year(spark, folder), SLICE_YEAR, SLICE_REGION)
 
 
 def _batches(wide: DataFrame, count: int):

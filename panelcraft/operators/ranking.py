@@ -5,16 +5,15 @@ group.  A plain ``Window.partitionBy(group).orderBy(value)`` sends a whole group
 to one task, which fails when one group holds a large share of the rows.  The
 bucketed strategy here instead
 
-1. computes per-group value bounds with ``percentile_approx`` (a partial
-   aggregate, so even a huge group costs one small sketch per task) and
-   checkpoints that small table so it is fixed for the rest of the job;
-2. pre-aggregates rows to distinct ``(group, bucket, value)`` counts, which
-   collapses repeated values before they are shuffled;
-3. ranks distinct values within ``(group, bucket)`` and adds each bucket's
-   offset from a tiny table of bucket totals.
-
-Because buckets are value ranges, equal values share a bucket, and the counts
-are exact.  The ``window`` strategy is the plain formulation over distinct
+1. stores the rows once, as all later steps read them;
+2. pre-aggregates them to distinct ``(group, value)`` counts, which collapses
+   repeated values before they are shuffled;
+3. deals these out by ranges of ``(group, value)``, so that a large group lies
+   in many buckets, ranks them within each bucket and adds the bucket's offset
+   from a tiny table of bucket totals.
+
+Equal values share a bucket, so the counts are exact, and anything that Spark
+can order can be ranked, text included.  The ``window`` strategy is the plain formulation over distinct
 values.  The default, ``auto``, first measures the largest group: when every
 group fits one task (``MAX_GROUP_ROWS``) it sorts each group once, otherwise
 it takes the bucketed path.  All strategies give identical results.
@@ -32,8 +31,6 @@ from panelcraft.functions.rounding import rounded_ratio
 from panelcraft.operators.enrich import flag_polarity
 from panelcraft.session import broadcast_if_small, reliable_checkpoint
 
-DEFAULT_BUCKETS = 64
-DEFAULT_ACCURACY = 2_000
 # Largest group the adaptive strategy sorts in a single task; bigger groups
 # are ranked by value buckets instead.
 MAX_GROUP_ROWS = 2_000_000
@@ -52,34 +49,25 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(renamed, condition, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _bucket_bounds(df: DataFrame, group: list[str], value: str, buckets: int, accuracy: int) -> DataFrame:
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx(value, fractions, accuracy))).alias("_bounds")
-    )
-    return reliable_checkpoint(bounds)
-
-
 def distinct_value_ranks(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     strategy: str = "bucketed",
-    buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = DEFAULT_ACCURACY,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per distinct ``(group, value)``: ``_lt`` rows of the group with a
     smaller value, ``_eq`` rows with this value, ``_n`` rows in the group.
 
     ``auto`` picks ``window`` when the largest group fits one task and
     ``bucketed`` otherwise.  NULL values are ignored.  An empty ``group_cols``
-    ranks the whole frame.  With the bucketed strategy the result also
-    carries ``_bucket``.
+    ranks the whole frame.  ``buckets`` fixes the number of value ranges,
+    which is otherwise that of the session's shuffle partitions.
     """
     group = list(group_cols)
     if not group:
         ranked = distinct_value_ranks(
-            df.withColumn("_all", F.lit(0)), ["_all"], value_col, strategy, buckets, accuracy
+            df.withColumn("_all", F.lit(0)), ["_all"], value_col, strategy, buckets
         )
         return ranked.drop("_all")
     rows = df.select(*group, value_col).where(F.col(value_col).isNotNull())
@@ -99,33 +87,24 @@ def distinct_value_ranks(
     if strategy != "bucketed":
         raise ValueError(f"unknown rank strategy {strategy!r}")
 
-    bounds = _bucket_bounds(rows, group, value_col, buckets, accuracy)
-    value = F.col(value_col)
-    bucketed = join_on(rows, broadcast_if_small(bounds), group).select(
-        *group, value_col, F.size(F.filter("_bounds", lambda b: b < value)).alias("_bucket")
-    )
-    dv = bucketed.groupBy(*group, "_bucket", value_col).agg(F.count(F.lit(1)).alias("_eq"))
-    local = Window.partitionBy(*group, "_bucket").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    dv = dv.withColumn("_lt_local", F.coalesce(F.sum("_eq").over(local), F.lit(0)))
-
-    totals = dv.groupBy(*group, "_bucket").agg(F.sum("_eq").alias("_in_bucket"))
+    counts = rows.groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("_eq"))
+    keys = [*group, value_col]
+    ranged = counts.repartitionByRange(buckets, *keys) if buckets else counts.repartitionByRange(*keys)
+    # Ranges are drawn from a sample, so they are stored before they are used twice.
+    ranged = reliable_checkpoint(ranged.withColumn("_bucket", F.spark_partition_id()))
+    local = Window.partitionBy("_bucket", *group).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     per_group = Window.partitionBy(*group)
     earlier = per_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each bucket that a group reaches into.
+    totals = ranged.groupBy(*group, "_bucket").agg(F.sum("_eq").alias("_in_bucket"))
     offsets = totals.select(
         *group,
         "_bucket",
         F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_in_bucket").over(per_group).alias("_n"),
     )
-    ranked = join_on(dv, offsets, [*group, "_bucket"])
-    return ranked.select(
-        *group,
-        "_bucket",
-        value_col,
-        (F.col("_offset") + F.col("_lt_local")).cast("long").alias("_lt"),
-        F.col("_eq").cast("long").alias("_eq"),
-        F.col("_n").cast("long").alias("_n"),
-    )
+    ranked = join_on(ranged.withColumn("_lt_local", F.coalesce(F.sum("_eq").over(local), F.lit(0))), offsets, [*group, "_bucket"])
+    return ranked.select(*keys, (F.col("_offset") + F.col("_lt_local")).cast("long").alias("_lt"), "_eq", F.col("_n").cast("long").alias("_n"))
 
 
 def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
@@ -164,28 +143,27 @@ def with_value_ranks(
     group_cols: Sequence[str],
     value_col: str,
     strategy: str = "auto",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
     group_size_bound: int | None = None,
 ) -> DataFrame:
     """``df`` with ``_lt``, ``_eq`` and ``_n`` attached to every row.
 
-    ``auto`` first counts the rows of the largest group.  When every group
-    fits in one task (``max_group_rows``) each group is sorted once by a
+    ``auto`` first counts the rows of the largest group, unless
+    ``group_size_bound`` gives an upper bound.  When every group fits in one task (``max_group_rows``) each group is sorted once by a
     window; otherwise the bucketed strategy spreads large groups over many
-    tasks.  With ``bucketed`` and ``window`` rows are joined back to their
-    distinct value's counts; a heavily repeated value is one skewed join key,
-    which adaptive execution splits.  ``group_size_bound``, a known upper
-    bound on group sizes, lets ``auto`` skip measuring them.
+    tasks.  With ``bucketed`` and ``window`` the rows are stored once and joined
+    back to their distinct value's counts; a heavily repeated value is one
+    skewed join key, which adaptive execution splits.
     """
     group = list(group_cols)
     if strategy == "auto":
-        bounded = group_size_bound is not None and group_size_bound <= max_group_rows
-        if bounded or largest_group(df, group) <= max_group_rows:
+        largest = largest_group(df, group) if group_size_bound is None else group_size_bound
+        if largest <= max_group_rows:
             return _row_window_ranks(df, group, value_col)
         strategy = "bucketed"
+    df = reliable_checkpoint(df)
     ranks = distinct_value_ranks(df, group, value_col, strategy, buckets)
-    ranks = ranks.drop("_bucket")
     if not group:
         joined = join_on(df.withColumn("_all", F.lit(0)), ranks.withColumn("_all", F.lit(0)), ["_all", value_col], "left")
         return joined.drop("_all")
@@ -205,10 +183,11 @@ def percent_rank(
     value_col: str = "value",
     out_col: str = "pct_rank",
     strategy: str = "auto",
+    group_size_bound: int | None = None,
 ) -> DataFrame:
     """Ascending percent rank within each group: ties share the lowest rank,
     no tie-breaker, 0 for a single-row group."""
-    ranked = with_value_ranks(df, group_cols, value_col, strategy)
+    ranked = with_value_ranks(df, group_cols, value_col, strategy, group_size_bound=group_size_bound)
     return ranked.withColumn(out_col, percent_rank_of()).drop("_lt", "_eq", "_n")
 
 

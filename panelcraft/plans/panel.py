@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from panelcraft.operators.means import group_means, rounded_group_means
 from panelcraft.operators.ranking import directional_percentile, join_on
 from panelcraft.operators.reshape import unpivot_years
 from panelcraft.operators.schema import declared_schema, conform_schema
-from panelcraft.session import broadcast_if_small, reliable_checkpoint
+from panelcraft.session import broadcast_if_small, reliable_checkpoint, work_folder
 
 LONG_COLUMNS = (
     "country_code",
@@ -47,6 +49,8 @@ LONG_COLUMNS = (
     "definition",
 )
 
+CELL_KEYS = ("country_code", "country_name", "series_code", "series_name", "source_file")
+
 NUMERIC_COLUMNS = (
     "country_code",
     "country_name",
@@ -75,22 +79,40 @@ def panel_long(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataF
     return enriched.select(*LONG_COLUMNS)
 
 
-def numeric_rows(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
-    """Numeric long rows with ``value`` as double, ``value_exact`` as decimal,
-    display hints dropped and ``is_aggregate`` set.
+def numeric_cells(wide: DataFrame) -> DataFrame:
+    """The numeric cells of the data sheet before any join: keys, source file,
+    ``year``, ``value`` as double and ``value_exact`` as decimal.
 
-    The numeric filter is written after the joins but Catalyst pushes it below
-    them, right after the unpivot.
+    Cells that were parsed before pass unchanged, so every output below takes
+    either the sheet or the cells that ``store_cells`` keeps of it.
     """
-    long = panel_long(wide, entities, series).where(is_numeric("value"))
+    if "value_exact" in wide.columns:
+        return wide
+    cells = unpivot_years(wide, keep_ids=CELL_KEYS).where(is_numeric("value"))
     # Every remaining cell is numeric, so the number needs no second test.
     number = F.col("value").try_cast("double")
-    return long.select(
-        *[c for c in NUMERIC_COLUMNS if c != "value"],
+    return cells.select(
+        *CELL_KEYS,
+        "year",
         F.when(number == 0.0, F.lit(0.0)).otherwise(number).alias("value"),
         F.col("value").try_cast(EXACT_DECIMAL).alias("value_exact"),
-        aggregate_flag("region", AGGREGATE_MARKER).alias("is_aggregate"),
-    ).select(*NUMERIC_COLUMNS, "value_exact", "is_aggregate")
+    )
+
+
+def store_cells(wide: DataFrame) -> DataFrame:
+    """Parse the data sheet once and return its stored numeric cells, for jobs
+    that build several outputs from them."""
+    spark = wide.sparkSession
+    path = work_folder(spark, "cells")
+    numeric_cells(wide).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def numeric_rows(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
+    """Numeric long rows with ``value`` as double, ``value_exact`` as decimal,
+    display hints dropped and ``is_aggregate`` set."""
+    rows = join_series(join_country(numeric_cells(wide), entities), series)
+    return rows.select(*NUMERIC_COLUMNS, "value_exact", aggregate_flag("region", AGGREGATE_MARKER).alias("is_aggregate"))
 
 
 def panel_numeric(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
@@ -147,10 +169,26 @@ def country_year(
 ) -> DataFrame:
     """Every country-side numeric observation with its score among countries
     of the same year and series (numbers ranked, not text)."""
+    rows, complete = country_year_parts(wide, entities, series, polarity, strategy)
+    return conform_schema(complete(rows), declared_schema("country_year"))
+
+
+def country_year_parts(
+    wide: DataFrame,
+    entities: DataFrame,
+    series: DataFrame,
+    polarity: DataFrame,
+    strategy: str = "auto",
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``country_year`` as compact scored rows and the step that completes them.
+
+    The step attaches topic and definition.  These texts are far longer than the rest
+    of a row, so a job that moves rows before it writes them completes them last.
+    """
     indexed = index_rows(series.select(*SERIES_KEYS, *SERIES_ATTRIBUTES), "_series_row")
     bound = series_year_group_bound(wide, entities, series) if strategy == "auto" else None
     rows = compact_country_rows(wide, entities, indexed)
-    return score_country_rows(rows, polarity, strategy, indexed, group_size_bound=bound)
+    return score_country_rows(rows, polarity, strategy, bound), lambda some: attach_series_texts(some, indexed)
 
 
 def _max_key_copies(sheet: DataFrame, keys) -> int:
@@ -162,11 +200,13 @@ def series_year_group_bound(wide: DataFrame, entities: DataFrame, series: DataFr
     """An upper bound on the rows of any (year, series) group of country rows.
 
     A sheet line adds at most one cell per year, times its entity and series
-    matches, so the bound is the most lines of one series name times the most
-    copies of one key in each sheet.  Counting lines reads a single column of
-    the data sheet, far less than measuring the groups themselves.
+    matches, so the bound is the most lines of one series name (or, of parsed
+    cells, the most in one year) times the most copies of one key in each sheet.
+    Counting them reads one or two columns, far less than measuring the groups
+    themselves.
     """
-    lines = wide.groupBy("series_name").agg(F.count(F.lit(1)).alias("_lines")).agg(F.max("_lines")).first()[0]
+    group = ["series_name", "year"] if "year" in wide.columns else ["series_name"]
+    lines = wide.groupBy(*group).agg(F.count(F.lit(1)).alias("_lines")).agg(F.max("_lines")).first()[0]
     return int(lines or 0) * _max_key_copies(entities, ENTITY_KEYS) * _max_key_copies(series, SERIES_KEYS)
 
 
@@ -179,19 +219,8 @@ def compact_country_rows(wide: DataFrame, entities: DataFrame, indexed_series: D
 def country_rows_by_file(wide: DataFrame, entities: DataFrame) -> DataFrame:
     """Country-side numeric rows with entity attributes and their source
     file, before any series attributes are attached."""
-    long = join_country(unpivot_years(wide), entities)
-    numeric = long.where(is_numeric("value")).where(~aggregate_flag("region", AGGREGATE_MARKER))
-    number = F.col("value").try_cast("double")
-    return numeric.select(
-        "country_code",
-        "country_name",
-        "series_code",
-        "series_name",
-        "year",
-        F.when(number == 0.0, F.lit(0.0)).otherwise(number).alias("value"),
-        *ENTITY_ATTRIBUTES,
-        "source_file",
-    )
+    rows = join_country(numeric_cells(wide), entities).where(~aggregate_flag("region", AGGREGATE_MARKER))
+    return rows.select("country_code", "country_name", "series_code", "series_name", "year", "value", *ENTITY_ATTRIBUTES, "source_file")
 
 
 def attach_series_rows(rows: DataFrame, indexed_series: DataFrame) -> DataFrame:
@@ -199,26 +228,16 @@ def attach_series_rows(rows: DataFrame, indexed_series: DataFrame) -> DataFrame:
     return left_join_dimension(rows, indexed_series, SERIES_KEYS, ["_series_row"])
 
 
+def attach_series_texts(rows: DataFrame, indexed_series: DataFrame) -> DataFrame:
+    """Topic and definition of each row's series-sheet row, by its id."""
+    return join_on(rows, broadcast_if_small(indexed_series.select("_series_row", *SERIES_ATTRIBUTES)), ["_series_row"], "left")
+
+
 def score_country_rows(
-    rows: DataFrame,
-    polarity: DataFrame,
-    strategy: str = "auto",
-    indexed_series: DataFrame | None = None,
-    group_size_bound: int | None = None,
+    rows: DataFrame, polarity: DataFrame, strategy: str = "auto", group_size_bound: int | None = None
 ) -> DataFrame:
-    """Score country rows within their (year, series) and conform them to
-    the country_year schema.
-
-    With ``indexed_series`` the rows carry ``_series_row`` and get topic and
-    definition only after scoring, so the sort never moves the long texts.
-    """
-    scored = directional_percentile(
-        rows.drop("value_exact"), polarity, ["year", "series_name"], strategy=strategy, group_size_bound=group_size_bound
-    )
-    if indexed_series is not None:
-        texts = broadcast_if_small(indexed_series.select("_series_row", *SERIES_ATTRIBUTES))
-        scored = join_on(scored, texts, ["_series_row"], "left")
-    return conform_schema(scored, declared_schema("country_year"))
+    """Country rows with their score within their (year, series)."""
+    return directional_percentile(rows, polarity, ["year", "series_name"], strategy=strategy, group_size_bound=group_size_bound)
 
 
 def aggregate_group_rows(

@@ -7,7 +7,7 @@ to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,23 +31,19 @@ CSV_OPTIONS = {
 }
 
 
-# Files per directory partition written by a partitioned write, and the cap
-# on rows per file.
-FILES_PER_PARTITION = 4
+# Cap on rows per file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str], files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
-    """Shuffle rows so each directory partition is written by a few tasks.
+def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that each directory partition is written by few tasks.
 
     Without this every task writes one file into every partition it holds
-    (tasks x partitions small files).  Clustering on the partition columns
-    plus a salt from a hash of the whole row bounds the files per partition
-    and still splits a large partition over ``files_per_partition`` tasks.
-    The salt is deterministic, so a retried task sends rows to the same place.
+    (tasks x partitions small files).  Adaptive execution sizes the tasks by
+    what was shuffled: it splits a large partition over as many tasks as its
+    bytes need and joins small ones.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+    return df.hint("rebalance", *partition_by)
 
 
 def dataset_path(root: str, name: str = "") -> str:
@@ -84,9 +80,13 @@ def write_dataset(
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
     single_file: bool = False,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
     """Write ``df`` as the named dataset in its declared schema; returns the path.
 
+    ``complete`` may attach wide columns to the rows after they were shuffled
+    into partitions, so that these are never moved; it must keep the rows.
+
     The name must have a declared schema and the format and mode must be
     known; all three are checked before anything is written.  ``overwrite``
     replaces the whole dataset; ``append`` adds files.  ``single_file``
@@ -97,11 +97,13 @@ def write_dataset(
         raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
-    rows = conform_schema(df, schema)
+    rows = df if complete else conform_schema(df, schema)
     if single_file:
         rows = rows.coalesce(1)
     elif partition_by:
         rows = cluster_for_partitions(rows, partition_by)
+    if complete:
+        rows = conform_schema(complete(rows), schema)
     writer = rows.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     # A session may prefer dynamic overwrites, which would leave old partitions.
     writer = writer.option("partitionOverwriteMode", "static")
@@ -121,15 +123,16 @@ def read_declared(spark: SparkSession, root: str, name: str, fmt: str = "parquet
     return conform_schema(read_dataset(spark, root, name, schema, fmt), schema)
 
 
-def publish(df: DataFrame, root: str, name: str, bi_folder: str = "bi", partition_by=None) -> DataFrame:
+def publish(df: DataFrame, root: str, name: str, bi_folder: str = "bi", partition_by=None, complete=None) -> DataFrame:
     """Write ``df`` as Parquet under ``root`` and as CSV under ``root/bi_folder``.
 
     The result is computed once: the CSV copy is written from the stored
     Parquet files, so both copies hold the same rows even if the inputs
-    change meanwhile, and the plan is not run twice.
+    change meanwhile, and the plan is not run twice.  See ``write_dataset`` for
+    ``complete``.
     """
     spark = df.sparkSession
-    write_dataset(df, root, name, partition_by=partition_by)
+    write_dataset(df, root, name, partition_by=partition_by, complete=complete)
     stored = read_declared(spark, root, name)
     write_dataset(stored, dataset_path(root, bi_folder), name, fmt="csv")
     return stored
