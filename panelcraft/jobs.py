@@ -17,7 +17,7 @@ from panelcraft.operators.ranking import percent_rank as rank_percent
 from panelcraft.operators.schema import conform_schema, declared_schema
 from panelcraft.plans import audit, cells, models, panel, publish, revisions, scores
 from panelcraft.session import work_folder
-from panelcraft.sources import storage
+from panelcraft.sources import storage, workbook
 from panelcraft.sources.tables import ENTITIES, PanelTables
 
 # Parameters of the stock jobs.
@@ -462,3 +462,18 @@ def release_append_restartable(spark, folder):
     t = _tables(spark, folder)
     root = work_folder(spark, "releases")
     return publish.release_append_restartable(t.wide, _batches(t.wide, LOAD_BATCHES), root)
+
+
+# -- workbooks -------------------------------------------------------------------
+
+
+def scan_workbook(spark, folder):
+    """Every row of the waiting workbooks' data, entity and series sheets."""
+    rows = workbook.workbook_rows(_tables(spark, folder).workbooks)
+    return rows.where("line > 0")
+
+
+def run_workbook_job(spark, folder):
+    """The whole job from workbook files to published outputs; returns map_data."""
+    t = _tables(spark, folder)
+    return publish.run_workbook_job(t.workbooks, t.polarity, t.groups, work_folder(spark, "workbook-panel"))

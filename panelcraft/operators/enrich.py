@@ -20,6 +20,16 @@ ENTITY_KEYS = ("country_code", "country_name")
 ENTITY_ATTRIBUTES = ("capital_city", "region", "income_group", "lending_category")
 SERIES_KEYS = ("series_code", "series_name")
 SERIES_ATTRIBUTES = ("topic", "definition")
+SOURCE_FILE = "source_file"
+
+
+def sheet_keys(sheet: DataFrame, keys: Sequence[str]) -> tuple[str, ...]:
+    """The join keys of an entity or series sheet.
+
+    A sheet that names the ``source_file`` of its rows, as those of workbooks
+    do, describes the lines of that file only.
+    """
+    return (*keys, SOURCE_FILE) if SOURCE_FILE in sheet.columns else tuple(keys)
 
 
 def left_join_dimension(
@@ -51,12 +61,12 @@ def left_join_dimension(
 
 def join_country(facts: DataFrame, entities: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Add capital city, region, income group and lending category."""
-    return left_join_dimension(facts, entities, ENTITY_KEYS, ENTITY_ATTRIBUTES, broadcast)
+    return left_join_dimension(facts, entities, sheet_keys(entities, ENTITY_KEYS), ENTITY_ATTRIBUTES, broadcast)
 
 
 def join_series(facts: DataFrame, series: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Add topic and definition; other series-sheet columns are not carried."""
-    return left_join_dimension(facts, series, SERIES_KEYS, SERIES_ATTRIBUTES, broadcast)
+    return left_join_dimension(facts, series, sheet_keys(series, SERIES_KEYS), SERIES_ATTRIBUTES, broadcast)
 
 
 def polarity_flags(polarity: DataFrame) -> DataFrame:

@@ -25,12 +25,13 @@ from panelcraft.operators.enrich import (
     join_country,
     join_series,
     left_join_dimension,
+    sheet_keys,
 )
 from panelcraft.operators.means import group_means, rounded_group_means
 from panelcraft.operators.ranking import directional_percentile, join_on
 from panelcraft.operators.reshape import unpivot_years
 from panelcraft.operators.schema import declared_schema, conform_schema
-from panelcraft.session import broadcast_if_small, reliable_checkpoint, work_folder
+from panelcraft.session import broadcast_if_small, reliable_checkpoint, store
 
 LONG_COLUMNS = (
     "country_code",
@@ -84,11 +85,13 @@ def numeric_cells(wide: DataFrame) -> DataFrame:
     ``year``, ``value`` as double and ``value_exact`` as decimal.
 
     Cells that were parsed before pass unchanged, so every output below takes
-    either the sheet or the cells that ``store_cells`` keeps of it.
+    either the sheet or the cells that ``store_cells`` keeps of it.  Rows with a
+    ``year`` are taken as unpivoted already.
     """
     if "value_exact" in wide.columns:
         return wide
-    cells = unpivot_years(wide, keep_ids=CELL_KEYS).where(is_numeric("value"))
+    long = wide if "year" in wide.columns else unpivot_years(wide, keep_ids=CELL_KEYS)
+    cells = long.where(is_numeric("value"))
     # Every remaining cell is numeric, so the number needs no second test.
     number = F.col("value").try_cast("double")
     return cells.select(
@@ -102,10 +105,7 @@ def numeric_cells(wide: DataFrame) -> DataFrame:
 def store_cells(wide: DataFrame) -> DataFrame:
     """Parse the data sheet once and return its stored numeric cells, for jobs
     that build several outputs from them."""
-    spark = wide.sparkSession
-    path = work_folder(spark, "cells")
-    numeric_cells(wide).write.parquet(path)
-    return spark.read.parquet(path)
+    return store(numeric_cells(wide), "cells")
 
 
 def numeric_rows(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def country_year_parts(
     The step attaches topic and definition.  These texts are far longer than the rest
     of a row, so a job that moves rows before it writes them completes them last.
     """
-    indexed = index_rows(series.select(*SERIES_KEYS, *SERIES_ATTRIBUTES), "_series_row")
+    indexed = index_rows(series.select(*sheet_keys(series, SERIES_KEYS), *SERIES_ATTRIBUTES), "_series_row")
     bound = series_year_group_bound(wide, entities, series) if strategy == "auto" else None
     rows = compact_country_rows(wide, entities, indexed)
     return score_country_rows(rows, polarity, strategy, bound), lambda some: attach_series_texts(some, indexed)
@@ -207,13 +207,13 @@ def series_year_group_bound(wide: DataFrame, entities: DataFrame, series: DataFr
     """
     group = ["series_name", "year"] if "year" in wide.columns else ["series_name"]
     lines = wide.groupBy(*group).agg(F.count(F.lit(1)).alias("_lines")).agg(F.max("_lines")).first()[0]
-    return int(lines or 0) * _max_key_copies(entities, ENTITY_KEYS) * _max_key_copies(series, SERIES_KEYS)
+    return int(lines or 0) * _max_key_copies(entities, sheet_keys(entities, ENTITY_KEYS)) * _max_key_copies(series, sheet_keys(series, SERIES_KEYS))
 
 
 def compact_country_rows(wide: DataFrame, entities: DataFrame, indexed_series: DataFrame) -> DataFrame:
     """Country rows that carry the id of their series-sheet row instead of
     the series topic and (long) definition; fan-out copies keep distinct ids."""
-    return attach_series_rows(country_rows_by_file(wide, entities).drop("source_file"), indexed_series)
+    return attach_series_rows(country_rows_by_file(wide, entities), indexed_series).drop("source_file")
 
 
 def country_rows_by_file(wide: DataFrame, entities: DataFrame) -> DataFrame:
@@ -225,7 +225,7 @@ def country_rows_by_file(wide: DataFrame, entities: DataFrame) -> DataFrame:
 
 def attach_series_rows(rows: DataFrame, indexed_series: DataFrame) -> DataFrame:
     """Fan rows out to their series-sheet rows, carrying only the row ids."""
-    return left_join_dimension(rows, indexed_series, SERIES_KEYS, ["_series_row"])
+    return left_join_dimension(rows, indexed_series, sheet_keys(indexed_series, SERIES_KEYS), ["_series_row"])
 
 
 def attach_series_texts(rows: DataFrame, indexed_series: DataFrame) -> DataFrame:
@@ -249,8 +249,9 @@ def aggregate_group_rows(
     rows, so the sheet is narrowed to them (a semi join with the small set of
     aggregate keys) before the unpivot and the cell parsing.
     """
-    aggregate_keys = entities.where(aggregate_flag("region", AGGREGATE_MARKER)).select(*ENTITY_KEYS).distinct()
-    lines = join_on(wide, broadcast_if_small(aggregate_keys), list(ENTITY_KEYS), "left_semi")
+    keys = sheet_keys(entities, ENTITY_KEYS)
+    aggregate_keys = entities.where(aggregate_flag("region", AGGREGATE_MARKER)).select(*keys).distinct()
+    lines = join_on(wide, broadcast_if_small(aggregate_keys), keys, "left_semi")
     aggregates = numeric_rows(lines, entities, series).where(F.col("is_aggregate"))
     members = group_members(aggregates, groups, kind)
     name = "agg_income_level" if kind == "income" else "agg_region"

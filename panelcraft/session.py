@@ -54,6 +54,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it back.
+
+    For large intermediate tables of which later stages read some columns or
+    rows each; like a checkpoint this cuts the lineage.
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def estimated_size(df: DataFrame) -> tuple[int, int]:
     """``(rows, bytes)`` of ``df`` from one aggregate job: text columns count
     their UTF-8 length, arrays eight bytes per element, other columns eight

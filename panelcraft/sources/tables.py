@@ -15,6 +15,7 @@ SERIES = "series_sheet"
 POLARITY = "score_polarity"
 GROUPS = "entity_groups"
 REVISIONS = "indicator_revisions"
+WORKBOOKS = "workbook_files"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +54,7 @@ class PanelTables:
     @property
     def revisions(self) -> DataFrame:
         return read_table(self.spark, self.folder, REVISIONS)
+
+    @property
+    def workbooks(self) -> DataFrame:
+        return read_table(self.spark, self.folder, WORKBOOKS)

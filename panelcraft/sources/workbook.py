@@ -1,30 +1,27 @@
 """Parallel ingest of ``.xlsx`` workbooks.
 
-Each workbook is one ``binaryFile`` row; ``mapInPandas`` decodes it on an
-executor with the standard library's zip and XML modules and emits one row
-per cell: ``(file, sheet, row, column, text)``.  Sheets are then rebuilt with
-Spark: the first row of a sheet names its columns, every later row becomes
-one record.  A workbook cannot be split, so parallelism is per file; many
-files are read by many tasks.
+Each workbook is one row ``(path, content)``.  A task reads its sheets with the
+standard library's zip and XML modules, one sheet row after the other, and
+emits each as a record that maps the sheet's headers to texts, so sheets need
+no rebuilding and no sheet is ever held whole.  A workbook cannot be split, so
+parallelism is per file; many files are read by many tasks.
 """
 
 from __future__ import annotations
 
-import sys
-
 import io
 import re
+import sys
 import xml.etree.ElementTree as ET
 import zipfile
-from itertools import islice
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from panelcraft.session import reliable_checkpoint
+from panelcraft.session import store
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need no installed copy of the package.
@@ -37,18 +34,19 @@ _NS = {
 }
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
-CELLS_PER_BATCH = 100_000
+FILES_PER_TASK = 4
+ROWS_PER_BATCH = 5_000
 
-CELL_SCHEMA = T.StructType(
-    [
-        T.StructField("file", T.StringType()),
-        T.StructField("sheet", T.IntegerType()),
-        T.StructField("sheet_name", T.StringType()),
-        T.StructField("row", T.IntegerType()),
-        T.StructField("col", T.IntegerType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
+# The sheets by position, and the headers that a data sheet must have; its
+# other columns are years.
+SHEETS = ("data", "entities", "series")
+DATA_HEADERS = ("Country code", "Country name", "Series code", "Series name", "SCALE", "Decimals")
+# What the panel uses of the other two; a workbook may lack some of it.
+ENTITY_HEADERS = ("Country code", "Country name", "Capital city", "Region", "Income group", "Lending category")
+SERIES_HEADERS = ("Series code", "Series name", "Topic", "Definition")
+
+ROW_SCHEMA = "source_file string, sheet string, line int, cells map<string,string>"
+_ROW_TYPES = pa.schema([("source_file", pa.string()), ("sheet", pa.string()), ("line", pa.int32()), ("cells", pa.map_(pa.string(), pa.string()))])
 
 
 class WorkbookFormatError(ValueError):
@@ -82,92 +80,114 @@ def _number_text(raw: str) -> str:
     return raw
 
 
-def decode_workbook(path: str, content: bytes, sheets: int = 3):
-    """Yield ``(file, sheet, sheet_name, row, col, text)`` for the first
-    ``sheets`` sheets of one ``.xlsx`` workbook, in workbook order."""
+def _elements(stream, parent: str, name: str) -> Iterator[ET.Element]:
+    """The ``name`` elements inside ``parent``, each forgotten after its turn."""
+    holder = None
+    for event, element in ET.iterparse(stream, events=("start", "end")):
+        if event == "start" and element.tag == f"{{{_NS['m']}}}{parent}":
+            holder = element
+        elif event == "end" and element.tag == f"{{{_NS['m']}}}{name}":
+            yield element
+            holder.clear()
+
+
+def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
+    """What a cell shows; None where it is blank."""
+    kind, value = cell.get("t", "n"), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        return _unescape(_text_of(cell.find("m:is", _NS)))
+    if value is None:
+        return None
+    if kind == "s":
+        return shared[int(value.text)]
+    if kind in ("str", "e"):
+        return _unescape(value.text or "")
+    if kind == "b":
+        return "TRUE" if value.text == "1" else "FALSE"
+    return _number_text(value.text or "")
+
+
+def _sheet_rows(stream, shared: list[str]) -> Iterator[dict[int, str]]:
+    """The texts of each row by column number."""
+    for row in _elements(stream, "sheetData", "row"):
+        column, texts = 0, {}
+        for cell in row.findall("m:c", _NS):
+            # Cells without an address follow the one before.
+            column = _column_number(_CELL_REF.match(cell.get("r")).group(1)) if cell.get("r") else column + 1
+            text = _cell_text(cell, shared)
+            if text is not None:
+                texts[column] = text
+        yield texts
+
+
+def decode_workbook(path: str, content: bytes) -> Iterator[tuple[str, int, dict[str, str]]]:
+    """Yield ``(sheet, line, {header: text})`` for the first three sheets of one
+    ``.xlsx`` workbook, in the order of their tabs.
+
+    Line 0 is the header row and maps each header to its column number; rows
+    without any text are passed over.  Files that are no such workbook raise an
+    error that names them, as does a data sheet without one of its headers.
+    """
     if path.lower().endswith(".xls"):
         raise WorkbookFormatError(f"{path}: legacy binary .xls needs a codec that is not installed")
     try:
         book = zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile as exc:
+        workbook = ET.fromstring(book.read("xl/workbook.xml"))
+        rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    except (zipfile.BadZipFile, KeyError, ET.ParseError) as exc:
         raise WorkbookFormatError(f"{path}: not an .xlsx workbook") from exc
     shared: list[str] = []
     if "xl/sharedStrings.xml" in book.namelist():
-        root = ET.fromstring(book.read("xl/sharedStrings.xml"))
-        shared = [_unescape(_text_of(si)) for si in root.findall("m:si", _NS)]
-    workbook = ET.fromstring(book.read("xl/workbook.xml"))
-    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+        with book.open("xl/sharedStrings.xml") as stream:
+            shared = [_unescape(_text_of(item)) for item in _elements(stream, "sst", "si")]
     targets = {rel.get("Id"): rel.get("Target") for rel in rels.findall("p:Relationship", _NS)}
-    for index, sheet in enumerate(workbook.find("m:sheets", _NS).findall("m:sheet", _NS)[:sheets]):
-        target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
-        member = target if target.startswith("xl/") else f"xl/{target}"
-        data = ET.fromstring(book.read(member))
-        number = 0
-        for row in data.iter(f"{{{_NS['m']}}}row"):
-            # Rows and cells without an address follow the one before.
-            number, column = int(row.get("r", number + 1)), 0
-            for cell in row.findall("m:c", _NS):
-                column = _column_number(_CELL_REF.match(cell.get("r")).group(1)) if cell.get("r") else column + 1
-                kind = cell.get("t", "n")
-                value = cell.find("m:v", _NS)
-                if kind == "inlineStr":
-                    text = _unescape(_text_of(cell.find("m:is", _NS)))
-                elif value is None:
-                    continue
-                elif kind == "s":
-                    text = shared[int(value.text)]
-                elif kind in ("str", "e"):
-                    text = _unescape(value.text or "")
-                elif kind == "b":
-                    text = "TRUE" if value.text == "1" else "FALSE"
-                else:
-                    text = _number_text(value.text or "")
-                yield (path, index, sheet.get("name"), number, column, text)
-
-
-def _decode_batches(batches):
+    tabs = workbook.find("m:sheets", _NS).findall("m:sheet", _NS)
+    if len(tabs) < len(SHEETS):
+        raise WorkbookFormatError(f"{path}: has {len(tabs)} sheets instead of {len(SHEETS)}")
+    for name, tab in zip(SHEETS, tabs, strict=False):
+        target = targets[tab.get(f"{{{_NS['r']}}}id")].lstrip("/")
+        with book.open(target if target.startswith("xl/") else f"xl/{target}") as stream:
+            rows = _sheet_rows(stream, shared)
+            headers = next(rows, {})
+            missing = set(DATA_HEADERS) - set(headers.values()) if name == "data" else ()
+            if missing:
+                raise WorkbookFormatError(f"{path}: the data sheet lacks {', '.join(sorted(missing))}")
+            yield name, 0, {header: str(column) for column, header in headers.items()}
+            for line, texts in enumerate(rows, start=1):
+                if texts:
+                    yield name, line, {headers[column]: text for column, text in texts.items() if column in headers}
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = []
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            cells = decode_workbook(path, content)
-            while rows := list(islice(cells, CELLS_PER_BATCH)):
-                yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+        for path, content in zip(*batch.columns, strict=True):
+            for sheet, line, cells in decode_workbook(path.as_py(), content.as_py()):
+                rows.append({"source_file": path.as_py(), "sheet": sheet, "line": line, "cells": list(cells.items())})
+                if len(rows) == ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, _ROW_TYPES)
+                    rows = []
+    yield pa.RecordBatch.from_pylist(rows, _ROW_TYPES)
 
 
-def workbook_cells(spark: SparkSession, location: str, pattern: str = "*.[xX][lL][sS]*") -> DataFrame:
-    """Every cell of the first three sheets of every workbook under ``location``.
+def find_workbooks(spark: SparkSession, location: str, pattern: str = "*.[xX][lL][sS]*") -> DataFrame:
+    """``(path, content)`` of every workbook under ``location``.
 
-    Files in the older ``.xls`` format are not passed over; they stop the job
-    with an error that names them.
+    Files in the older ``.xls`` format are not passed over; reading them stops
+    the job with an error that names them.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(location)
-    return file_cells(files)
-
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(location).select("path", "content")
 
-def file_cells(files: DataFrame) -> DataFrame:
-    """Every cell of the first three sheets of workbooks given as rows ``(path, content)``."""
-    return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
 
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """``(source_file, sheet, line, cells)``: the rows of the first three sheets.
 
-def sheet_table(cells: DataFrame, sheet: int, columns: list[str] | None = None, file_col: str | None = None) -> DataFrame:
-    """Rebuild one sheet (by position) of every workbook as a table.
-
-    Row 1 of a sheet holds the headers; each later row becomes a record with
-    one string column per header, NULL where a cell is empty.  ``columns``
-    fixes the output columns (otherwise the distinct headers, sorted by their
-    position); ``file_col`` adds the workbook path.
+    ``files`` has a row ``(path, content)`` for each workbook.  The rows are
+    stored, so each workbook is decoded once whatever is made of it.
     """
-    part = cells.where(F.col("sheet") == sheet)
-    headers = part.where(F.col("row") == 1).select("file", "col", F.col("text").alias("header"))
-    body = part.where(F.col("row") > 1).join(headers, ["file", "col"])
-    records = body.groupBy("file", "row").agg(F.map_from_entries(F.collect_list(F.struct("header", "text"))).alias("_cells"))
-    if columns is None:
-        # Header names are metadata: one per sheet column, not per data row.
-        found = headers.groupBy("header").agg(F.min("col").alias("col")).orderBy("col").collect()
-        columns = [r.header for r in found]
-    out = [F.col("_cells").getItem(name).alias(name) for name in columns]
-    if file_col:
-        out.append(F.col("file").alias(file_col))
-    return records.select(*out)
+    spark = files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    return store(files.select("path", "content").repartition(tasks, "path").mapInArrow(_decode_batches, ROW_SCHEMA), "workbooks")
 
 
 def column_name(header: str) -> str:
@@ -177,24 +197,32 @@ def column_name(header: str) -> str:
     return f"y{name}" if re.fullmatch("[0-9]{4}", name) else name
 
 
-def _named(sheet: DataFrame) -> DataFrame:
-    return sheet.toDF(*map(column_name, sheet.columns))
+def sheet_table(rows: DataFrame, sheet: str, wanted: Sequence[str] | None = None) -> DataFrame:
+    """One sheet of all workbooks as a table, with its workbook as ``source_file``.
+
+    It has a text column for each of the ``wanted`` headers, or for every header
+    that any workbook has, NULL where one lacks it or the cell is blank.
+    """
+    part = rows.where(F.col("sheet") == sheet)
+    # Headers are metadata: a row for each column of a sheet, not for its data.
+    found = part.where("line = 0").select(F.explode("cells").alias("header", "place")).groupBy("header").agg(F.min(F.col("place").cast("int")).alias("place"))
+    headers = wanted or [r.header for r in found.orderBy("place", "header").collect()]
+    columns = [F.col("cells")[header].alias(column_name(header)) for header in headers if column_name(header) != "source_file"]
+    return part.where("line > 0").select(*columns, "source_file")
+
+
+def year_cells(rows: DataFrame) -> DataFrame:
+    """The data sheets as one row per line and year that has a text, without
+    the detour over a wide table."""
+    named = [F.col("cells")[header].alias(column_name(header)) for header in DATA_HEADERS]
+    years = F.map_filter("cells", lambda header, _: ~header.isin(*DATA_HEADERS))
+    lines = rows.where("sheet = 'data' and line > 0").select("source_file", *named, F.explode(years).alias("header", "value"))
+    return lines.withColumn("year", F.col("header").cast("int")).drop("header")
 
 
 def read_workbooks(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(data, entities, series)`` from the first three sheets of every
     workbook under ``location``, each the union of that sheet over all
-    workbooks (rows repeated across workbooks stay repeated).  Data lines get
-    their workbook as ``source_file`` unless the sheet has such a column."""
-    return workbook_tables(workbook_cells(spark, location))
-
-
-def workbook_tables(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three tables of ``read_workbooks`` from the workbooks' cells."""
-    cells = reliable_checkpoint(cells)
-    data = _named(sheet_table(cells, 0, file_col="_workbook"))
-    if "source_file" in data.columns:
-        data = data.drop("_workbook")
-    else:
-        data = data.withColumnRenamed("_workbook", "source_file")
-    return data, _named(sheet_table(cells, 1)), _named(sheet_table(cells, 2))
+    workbooks (rows repeated across workbooks stay repeated)."""
+    rows = workbook_rows(find_workbooks(spark, location))
+    return tuple(sheet_table(rows, sheet) for sheet in SHEETS)

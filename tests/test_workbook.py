@@ -8,7 +8,13 @@ import zipfile
 import pytest
 
 from panelcraft.operators.reshape import unpivot_years
-from panelcraft.sources.workbook import read_workbooks
+from panelcraft.plans import panel
+from panelcraft.plans.publish import run_workbook_job
+from panelcraft.sources import workbook
+from panelcraft.sources.storage import read_declared
+from panelcraft.sources.tables import PanelTables
+from panelcraft.sources.workbook import find_workbooks, read_workbooks
+from tests.frames import assert_same_rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/{}/2006/relationships"
@@ -41,7 +47,7 @@ def test_printed_headers_and_texts_are_understood(spark, tmp_path):
     sheet, countries, measures = read_workbooks(spark, str(tmp_path))
     long = {(r.country_name, r.year, r.value) for r in unpivot_years(sheet).collect()}
     assert long == {("Northland", 1990, "2.5"), ("Northland", 1991, "..")}
-    assert countries.first().asDict() == {"country_code": "NL", "country_name": "Northland", "region": "North"}
+    assert countries.drop("source_file").first().asDict() == {"country_code": "NL", "country_name": "Northland", "region": "North"}
     assert measures.first().topic == "t"
 
 
@@ -49,3 +55,50 @@ def test_older_workbooks_stop_the_job(spark, tmp_path):
     (tmp_path / "old.xls").write_bytes(b"made up, not a workbook")
     with pytest.raises(Exception, match="old.xls"):
         read_workbooks(spark, str(tmp_path))
+
+
+IDS = ["Country code", "Country name", "Series code", "Series name", "SCALE", "Decimals"]
+
+
+def test_lines_are_described_by_their_own_workbook(spark, tmp_path):
+    # Two made-up offices that disagree: B is an aggregate for one of them only.
+    for name, region, topic, value in [("one", "Aggregates", "t1", 5), ("two", "North", "t2", 7)]:
+        data = [[*IDS, 2000, 2001], ["A", "Aland", "s", "Series", 0, 1, value, " 9 "], ["B", "Bland", "s", "Series", 0, 1, value, ".."]]
+        entities = [["Region", "Country name", "Country code"], ["North", "Aland", "A"], [region, "Bland", "B"]]
+        _write(tmp_path / f"{name}.xlsx", [data, entities, [["Series code", "Series name", "Topic"], ["s", "Series", topic]]])
+    polarity = spark.createDataFrame([("Series", True)], "series_name string, high_is_bad boolean")
+    groups = spark.createDataFrame([("Bland", "region")], "group_name string, group_kind string")
+    out = str(tmp_path / "out")
+    for _ in range(2):  # a rerun replaces every output
+        found = run_workbook_job(find_workbooks(spark, str(tmp_path)), polarity, groups, out)
+    assert sorted(map(tuple, found.collect())) == [("Aland", "Series", 7.5, 0.0), ("Bland", "Series", 7.0, 100.0)]
+    rows = read_declared(spark, out, "country_year").collect()
+    assert sorted((r.country_name, r.year, r.value, r.topic) for r in rows) == [
+        ("Aland", 2000, 5.0, "t1"), ("Aland", 2000, 7.0, "t2"), ("Aland", 2001, 9.0, "t1"), ("Aland", 2001, 9.0, "t2"), ("Bland", 2000, 7.0, "t2"),
+    ]
+    assert [(r.country_code, r.value, r.topic) for r in read_declared(spark, out, "agg_region").collect()] == [("B", 5.0, "t1")]
+    assert read_declared(spark, f"{out}/bi", "map_data", fmt="csv").count() == 2
+
+
+def test_all_workbooks_together_equal_each_by_itself(spark, small_dir):
+    files = PanelTables(spark, small_dir).workbooks
+
+    def observations(some):
+        rows = workbook.workbook_rows(some)
+        return panel.panel_numeric(workbook.year_cells(rows), workbook.sheet_table(rows, "entities"), workbook.sheet_table(rows, "series"))
+
+    alone = None
+    for (path,) in files.select("path").collect():
+        one = observations(files.where(files["path"] == path))
+        alone = one if alone is None else alone.union(one)
+    assert_same_rows(observations(files).toPandas(), alone.toPandas())
+
+
+@pytest.mark.parametrize("content", [b"not a zip file", None])
+def test_unreadable_workbooks_are_named(spark, tmp_path, content):
+    if content is None:  # a data sheet without one of its headers
+        _write(tmp_path / "bad.xlsx", [[IDS[1:], ["Aland"]], [["Country code"]], [["Series code"]]])
+    else:
+        (tmp_path / "bad.xlsx").write_bytes(content)
+    with pytest.raises(Exception, match="bad.xlsx"):
+        read_workbooks(spark, str(tmp_path))
