@@ -379,6 +379,12 @@ def revisions_upsert(spark, folder):
     return revisions.merge_into_stored(spark, cells.cell_values(t.wide), t.revisions, root, first, last)
 
 
+def cell_validity_periods(spark, folder):
+    """Every number of every cell with the time in which it was current."""
+    t = _tables(spark, folder)
+    return revisions.validity_periods(cells.cell_values(t.wide), t.revisions, *_year_range(t.wide))
+
+
 def revision_delay_by_series(spark, folder):
     """Arrival delay of revisions per series."""
     return revisions.revision_delay_by_series(_tables(spark, folder).revisions)

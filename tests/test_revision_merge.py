@@ -6,8 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from panelcraft import jobs
 from panelcraft.plans import revisions as merge
 from panelcraft.plans.scores import sample_observations
+from tests.frames import assert_same_rows
 
 REVISION = "rev_id long, country_code string, series_code string, year int, cell string, released_at timestamp, loaded_at timestamp"
 
@@ -37,6 +39,21 @@ def test_emptied_years_and_late_revisions(spark, scratch):
     assert _cells(spark, scratch) == {(2000, 8.0, 3), (2001, 2.0, None)}
 
 
+def test_periods_follow_publication_not_arrival(spark):
+    cells = spark.createDataFrame([("A", "s", 2000, 1.0), ("A", "s", 2001, 2.0)], "country_code string, series_code string, year int, value double")
+    feed = _revisions(spark, (4, 2000, "..", 5), (1, 2000, "7", 4), (2, 2000, "6", 4), (2, 2000, "6", 4), (5, 2000, "6", 9), (6, 2000, " 6 ", 11), (7, 1900, "1", 4))
+    found = merge.validity_periods(cells, feed, 1995, 2020)
+    day = lambda n: n and datetime(2021, 1, n)
+    periods = [(2000, 1.0, None, None, 4), (2000, 6.0, 2, 4, 5), (2000, 6.0, 5, 9, 11), (2000, 6.0, 6, 11, None), (2001, 2.0, None, None, None)]
+    rows = sorted(found.collect(), key=lambda r: (r.year, r.valid_from or day(1)))
+    assert [tuple(r)[2:] for r in rows] == [(y, v, i, day(a), day(b)) for y, v, i, a, b in periods]
+
+
+def test_periods_still_open_are_the_merged_cells(spark, small_dir):
+    open_ = jobs.cell_validity_periods(spark, small_dir).where("valid_to is null").drop("valid_from", "valid_to")
+    assert_same_rows(open_.toPandas(), jobs.revisions_upsert(spark, small_dir).toPandas())
+
+
 def test_samples_repeat_for_a_seed(spark, small_dir):
     wide, entities, series = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("indicator_wide", "entity_sheet", "series_sheet"))
     draw = lambda frame, seed=7: sorted(map(repr, sample_observations(frame, entities, series, 20, seed).collect()))
