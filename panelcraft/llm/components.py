@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from panelcraft.session import reliable_checkpoint
 
-BLOCK = 256
-
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """One row ``(node, component)`` for every node that a link touches.
@@ -38,28 +36,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     )
 
 
-def pairs_between_groups(live: DataFrame, groups: DataFrame, above: int = 1) -> DataFrame:
-    """All pairs ``(a, b)`` that share a bucket but no group yet.
-
-    ``live`` has a row ``(bucket, key)`` for each member, ``groups`` is what
-    ``connected_components`` returned for the links found so far.  Buckets of
-    up to ``above`` members are left out.  The members of a bucket's largest
-    group are not paired with each other, and a large bucket is compared in
-    blocks of about ``BLOCK`` members, so no task gets a whole one.
-    """
-    placed = live.select("bucket", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
-    placed = reliable_checkpoint(placed.withColumn("component", F.coalesce("component", "key")))
-    share = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-    mixed = share.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.sum("size").alias("members"), F.count(F.lit(1)).alias("groups"))
-    mixed = mixed.where((F.col("groups") > 1) & (F.col("members") > above)).select("bucket", "main", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    placed = reliable_checkpoint(placed.join(mixed, "bucket"))
-    members = placed.select("bucket", F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"), F.col("key").alias("b"), F.col("component").alias("other"))
-    outside = placed.where("component != main").select("bucket", "main", F.col("key").alias("a"), "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    met = (outside["bucket"] == members["bucket"]) & (outside["block"] == members["block"]) & (F.col("component") != F.col("other"))
-    pairs = outside.join(members, met & ((F.col("other") == F.col("main")) | (F.col("a") > F.col("b"))))
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
 def _digest(pairs: DataFrame) -> tuple:
     """Number of links and an order-free sum of their hashes, to see a change."""
     hashed = F.xxhash64("high", "low").cast("decimal(20,0)")

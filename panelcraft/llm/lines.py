@@ -4,20 +4,21 @@ Short lines repeat another one if all their words are equal.  Longer ones are
 compared in a normal form without case, digits' values and most punctuation.
 Equal lines are counted together.  Different ones are described by MinHashes of
 their word pairs; lines that agree in a band of these are compared by edit
-distance over words, and of each connected group the first occurrence stays.
+distance over words where they meet, and of each connected group the first
+occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.components import connected_components, pairs_between_groups
+from panelcraft.llm.crowds import connect
 from panelcraft.llm.text import LETTERS, mix, release_memory, row_chunks, sequence_hashes, text_buffers, word_hashes
 from panelcraft.session import broadcast_if_small, reliable_checkpoint, spread_small_scan
 
@@ -61,8 +62,9 @@ def _bands(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """``(id, line, key, bands)`` of all lines with a word; those of fewer than
-    ``least`` words have no bands."""
+    """``(id, line, key, bands, item)`` of all lines with a word; ``item`` holds a
+    short hash of each word.  Lines of fewer than ``least`` words have neither
+    bands nor item."""
     for batch in batches:
         data, bounds = text_buffers(batch.column(1))
         for start, stop in row_chunks(bounds):
@@ -82,11 +84,14 @@ def _describe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
             row = np.repeat(np.arange(stop - start), count)[filled]
             line = filled - (np.cumsum(count) - count)[row]
             long = ~short[filled]
-            bands = _bands(words[np.repeat(~short, sizes)], np.append(0, np.cumsum(sizes[~short]))) if long.any() else np.empty((0, BANDS), np.int32)
+            compared = words[np.repeat(~short, sizes)]
+            bands = _bands(compared, np.append(0, np.cumsum(sizes[~short]))) if long.any() else np.empty((0, BANDS), np.int32)
             offsets = pa.array(np.append(0, np.cumsum(long * BANDS)).astype(np.int32))
+            ends = np.append(0, np.cumsum(long * sizes[filled] * 4)).astype(np.int32)
+            items = pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(ends), pa.py_buffer(compared.astype(np.uint32))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row + start)), pa.array(line.astype(np.int32)), pa.array(keys[filled].view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
-                ["id", "line", "key", "bands"],
+                [batch.column(0).take(pa.array(row + start)), pa.array(line.astype(np.int32)), pa.array(keys[filled].view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())), items],
+                ["id", "line", "key", "bands", "item"],
             )
     release_memory()
 
@@ -115,19 +120,19 @@ def edit_similarity(one: list[int], other: list[int], least: float) -> bool:
     return False
 
 
-def _words(column: pa.Array) -> Iterator[list[int]]:
-    """The word hashes of each text, a chunk of rows at a time."""
-    data, bounds = text_buffers(column)
-    for start, stop in row_chunks(bounds):
-        words, first = word_hashes(data[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start], _PLAIN, _ALONE)
-        yield from (words[a:b].tolist() for a, b in zip(first, first[1:]))
+def _near_lines(items: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which lines are alike enough by edit distance."""
+    words = [np.frombuffer(x.as_py(), np.uint32).tolist() for x in items]
+    sizes = np.array([len(x) for x in words])
 
+    def near(one: int, others: np.ndarray) -> np.ndarray:
+        # The longer line's surplus must go in any case.
+        fits = np.abs(sizes[others] - sizes[one]) <= (1 - least) * (sizes[others] + sizes[one]) + 1e-9
+        for k in np.flatnonzero(fits):
+            fits[k] = edit_similarity(words[one], words[others[k]], least)
+        return fits
 
-def _confirm(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = [edit_similarity(a, b, least) for a, b in zip(_words(batch.column(2)), _words(batch.column(3)), strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    release_memory()
+    return near
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, least: float = SIMILARITY) -> DataFrame:
@@ -140,16 +145,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     merged before: their lines count as lines of one document.
     """
     rows = spread_small_scan(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null"))
-    lines = reliable_checkpoint(rows.mapInArrow(lambda batches: _describe(batches, min_words), "id long, line int, key long, bands array<int>"))
-    known = lines.groupBy("key").agg(F.min(F.struct("id", "line", "bands")).alias("first"), F.count(F.lit(1)).alias("times"))
-    known = reliable_checkpoint(known.select("key", "times", F.struct("first.id", "first.line").alias("first"), "first.bands"))
+    lines = reliable_checkpoint(rows.mapInArrow(lambda batches: _describe(batches, min_words), "id long, line int, key long, bands array<int>, item binary"))
+    known = lines.groupBy("key").agg(F.min(F.struct("id", "line", "bands", "item")).alias("first"), F.count(F.lit(1)).alias("times"))
+    known = reliable_checkpoint(known.select("key", "times", F.struct("first.id", "first.line").alias("first"), "first.bands", "first.item"))
 
-    live = _shared_buckets(known)
-    texts = _line_texts(rows, known, live)
-    stars = live.where("key != hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-    links = _confirmed(stars, texts, least)
-    rest = _confirmed(pairs_between_groups(live, connected_components(links)), texts, least)
-    groups = connected_components(links.union(rest))
+    bucket = F.shiftleft(F.col("band").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(F.lit(2**32 - 1)))
+    buckets = known.select(F.col("key").alias("node"), F.posexplode("bands").alias("band", "value")).select(bucket.alias("group"), "node")
+    groups = connect(buckets, known.select(F.col("key").alias("node"), "item"), lambda items: _near_lines(items, least))
 
     grouped = known.join(groups.withColumnRenamed("node", "key"), "key", "left").where("times > 1 or component is not null")
     grouped = grouped.withColumn("component", F.coalesce("component", "key"))
@@ -159,33 +161,6 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return dropped.groupBy("id").agg(F.collect_set("line").alias("drop"))
 
 
-def _shared_buckets(known: DataFrame) -> DataFrame:
-    """``(bucket, key, hub)`` of the lines that agree in a band with others.
-
-    The hub is one of them.  All are compared with it first, so a crowd of
-    alike lines makes a star; only what stays apart is compared pair by pair.
-    """
-    bucket = F.shiftleft(F.col("band").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(F.lit(2**32 - 1)))
-    # Dealt out once for both the hubs and the join with them.
-    buckets = known.select("key", F.posexplode("bands").alias("band", "value")).select("key", bucket.alias("bucket")).repartition("bucket")
-    hubs = buckets.groupBy("bucket").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub != last").select("bucket", "hub")
-    return reliable_checkpoint(buckets.join(hubs, "bucket"))
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    full = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
-    return reliable_checkpoint(full.mapInArrow(lambda batches: _confirm(batches, least), "a long, b long"))
-
-
-def _line_texts(rows: DataFrame, known: DataFrame, live: DataFrame) -> DataFrame:
-    """``(key, text)`` of the lines in ``live``, read from their first occurrence."""
-    wanted = reliable_checkpoint(known.join(live.select("key").distinct(), "key", "left_semi").select("key", "first.*"))
-    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("key", "line")).alias("wanted"))
-    found = rows.join(broadcast_if_small(wanted, max_bytes=BROADCAST_BYTES), "id")
-    pick = lambda lines: F.transform("wanted", lambda w: F.struct(w["key"].alias("key"), F.get(lines, w["line"]).alias("text")))
-    return reliable_checkpoint(found.select(F.inline(F.transform(F.array(F.split("text", "\n")), pick)[0])))
-
-
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, least: float = SIMILARITY) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, all rows and columns kept.
 

@@ -3,31 +3,32 @@
 Each document's shingle hashes are dealt into bins once and the bins' smallest
 hashes are its signature; an empty bin borrows the value of a filled bin in an
 order that is fixed per bin (optimal densification).  Bands of the signature
-name buckets.  Documents of a bucket are compared with its most typical member
-only, so candidate pairs grow with the bucket's size and not with its square;
-a second pass compares the buckets' leaders with members of other groups, and a
-last one all pairs of different groups that are left.  Every
-candidate pair is confirmed on the full shingle sets.
+name buckets.  The members of a bucket are linked by their signatures to a few
+stars of likely duplicates, so candidate links grow with the bucket's size and
+not with its square.  What hangs together then is compared on the full shingle
+sets, which decide alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.components import connected_components, pairs_between_groups
+from panelcraft.llm.crowds import connect
 from panelcraft.llm.text import mix, release_memory, shingle_sets
 from panelcraft.session import broadcast_if_small, reliable_checkpoint, spread_small_scan
 
 BINS = 256
 BAND_ROWS = 6
-LEADERS = 4
-SMALL_BUCKET = 64
+# Documents whose full sets one task compares at a time.
+SET_BLOCK = 256
+# Signatures may fall short of the true likeness by this many standard errors.
+ERRORS = 4.5
 # Above this size the join with the documents is a shuffled one.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -59,6 +60,11 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
     return mix((rows * weights).sum(axis=1)).view(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """The set's size and a byte of each value of its signature."""
+    return np.uint32(len(shingles)).tobytes() + signature(shingles).astype(np.uint8).tobytes()
+
+
 def _set_key(shingles: np.ndarray) -> bytes:
     """128 bits that name a shingle set."""
     return np.array([shingles.sum(), mix(shingles ^ np.uint64(0xA5A5A5A5)).sum()], np.uint64).tobytes()
@@ -66,26 +72,46 @@ def _set_key(shingles: np.ndarray) -> bytes:
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, bands = [], [], []
+        sizes, keys, bands, sketches = [], [], [], []
         for found in shingle_sets(batch.column(1), words):
             sizes.append(len(found))
             keys.append(_set_key(found) if len(found) else None)
             bands.append(_bands(found) if len(found) else None)
+            sketches.append(_sketch(found) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["id", "print", "n_shingles", "key", "bands"],
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+            ["id", "print", "n_shingles", "key", "bands", "sketch"],
         )
     release_memory()
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for one, other in zip(shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words), strict=True):
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    release_memory()
+def _near_sketches(sketches: pa.Array, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which signatures agree about as often as duplicates' do."""
+    rows = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
+    values, likeness = rows[:, 4:], percent / 100
+    sizes = np.minimum(rows[:, :4].copy().view(np.uint32).ravel(), BINS)
+    # Small sets fill few bins, so their signatures tell less.
+    least = likeness - ERRORS * np.sqrt(likeness * (1 - likeness) / np.maximum(sizes, 1))
+    return lambda one, others: (values[others] == values[one]).mean(axis=1) >= np.minimum(least[one], least[others])
+
+
+def _near_sets(texts: pa.Array, words: int, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which shingle sets share ``percent`` of their union."""
+    sets = list(shingle_sets(texts, words))
+    sizes = np.array([len(x) for x in sets])
+    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    marked = np.zeros(1 + max(x.max(initial=0) for x in codes), bool)
+
+    def near(one: int, others: np.ndarray) -> np.ndarray:
+        marked[codes[one]] = True
+        fits = 100 * np.minimum(sizes[others], sizes[one]) >= percent * np.maximum(sizes[others], sizes[one])
+        for k in np.flatnonzero(fits):
+            shared = np.count_nonzero(marked[codes[others[k]]])
+            fits[k] = 100 * shared >= percent * (sizes[one] + sizes[others[k]] - shared)
+        marked[codes[one]] = False
+        return fits
+
+    return near
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -136,62 +162,25 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     text = docs[text_col]
     rows = spread_small_scan(docs.select(docs[id_col].cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("print")))
     described = reliable_checkpoint(
-        rows.mapInArrow(lambda batches: _describe(batches, words), "id long, print long, n_shingles long, key binary, bands array<long>")
+        rows.mapInArrow(lambda batches: _describe(batches, words), "id long, print long, n_shingles long, key binary, bands array<long>, sketch binary")
     )
-    buckets = described.where("key is not null").groupBy("key").agg(F.first("bands").alias("bands")).select("key", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    live = reliable_checkpoint(buckets.join(shared, "bucket"))
-    # A group's least altered member shares the most buckets with the others.
-    typical = live.groupBy("key").agg(F.sum("size").alias("weight"))
-    live = reliable_checkpoint(live.join(typical, "key").select("bucket", "key", "weight"))
-
-    hubs = live.groupBy("bucket").agg(F.max(F.struct("weight", "key")).alias("hub")).select("bucket", F.col("hub.key").alias("hub"))
-    stars = live.join(hubs, "bucket").where("key != hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-    texts = _texts(rows, described, live)
-    links = reliable_checkpoint(_confirmed(stars, texts, words, percent))
-    groups = connected_components(links)
-
-    rest = _unsettled(live, groups)
-    links = reliable_checkpoint(links.union(_confirmed(rest, texts, words, percent)))
-    groups = connected_components(links)
-
-    rest = pairs_between_groups(live, groups, above=SMALL_BUCKET)
-    groups = connected_components(links.union(_confirmed(rest, texts, words, percent)))
-
-    named = described.select("id", "print", "n_shingles", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
+    sets = described.where("key is not null").groupBy("key").agg(F.first("bands").alias("bands"), F.first("sketch").alias("item"))
+    sets = reliable_checkpoint(sets.withColumn("node", F.monotonically_increasing_id()))
+    buckets = sets.select("node", F.explode("bands").alias("group"))
+    likely = connect(buckets, sets.select("node", "item"), lambda sketches: _near_sketches(sketches, percent))
+
+    crowds = likely.select(F.col("component").alias("group"), "node")
+    texts = _texts(rows, described, sets.join(likely, "node", "left_semi").select("key", "node"))
+    groups = connect(crowds, texts, lambda some: _near_sets(some, words, percent), SET_BLOCK)
+    names = sets.select("node", "key")
+    groups = groups.join(names, "node").join(names.toDF("component", "main"), "component").select("key", F.col("main").alias("component"))
+
+    named = described.select("id", "print", "n_shingles", "key").join(groups, "key", "left")
     return F.xxhash64(text), named.withColumn("component", F.coalesce("component", "key"))
 
 
-def _texts(rows: DataFrame, described: DataFrame, live: DataFrame) -> DataFrame:
-    """``(key, text)``: one text for each set that shares a bucket."""
-    wanted = described.select("id", "print", "key").where("id is not null").join(live.select("key").distinct(), "key", "left_semi")
-    first = wanted.groupBy("key").agg(F.min(F.struct("id", "print")).alias("first")).select("key", "first.*")
-    return reliable_checkpoint(rows.join(first, ["id", "print"]).select("key", "text"))
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    full = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
-    return full.mapInArrow(lambda batches: _confirm(batches, words, percent), "a binary, b binary").distinct()
-
-
-def _unsettled(live: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of different groups in one bucket, one end among its leaders.
-
-    In a bucket of up to ``SMALL_BUCKET`` members all lead, so all its pairs
-    of different groups are compared.  Elsewhere the members outside the
-    largest group are compared with its ``LEADERS`` most typical members.
-    That joins most groups, so that few pairs are left for the last pass.
-    """
-    placed = live.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = reliable_checkpoint(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
-    share = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = share.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main")).select("bucket", F.col("main.component").alias("main"))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "key"))
-    sizes = share.groupBy("bucket").agg(F.sum("size").alias("members"))
-    leaders = placed.withColumn("rank", rank).where(F.col("rank") <= SMALL_BUCKET).join(sizes, "bucket")
-    leaders = leaders.where((F.col("rank") <= LEADERS) | (F.col("members") <= SMALL_BUCKET))
-    leaders = leaders.select("bucket", F.col("key").alias("a"), F.col("component").alias("other"))
-    outside = placed.join(main, "bucket").where("component != main")
-    pairs = outside.join(leaders, "bucket").where("component != other")
-    return pairs.select(F.greatest("a", "key").alias("a"), F.least("a", "key").alias("b")).distinct()
+def _texts(rows: DataFrame, described: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(node, item)``: one text for each set in ``wanted``, a row ``(key, node)`` each."""
+    found = described.select("id", "print", "key").where("id is not null").join(wanted, "key")
+    first = found.groupBy("node").agg(F.min(F.struct("id", "print")).alias("first")).select("node", "first.*")
+    return reliable_checkpoint(rows.join(first, ["id", "print"]).dropDuplicates(["node"]).select("node", F.col("text").alias("item")))

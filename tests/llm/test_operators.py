@@ -79,13 +79,6 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted(map(tuple, out)) == [(1, a), (2, b), (3, c)]
 
 
-def test_all_pairs_of_different_groups_in_a_bucket(spark):
-    live = spark.createDataFrame([(1, k) for k in range(700)] + [(2, 0), (2, 1), (3, 698), (3, 699)], "bucket long, key long")
-    groups = spark.createDataFrame([(k, 0) for k in range(690)], "node long, component long")
-    pairs = {tuple(p) for p in components.pairs_between_groups(live, groups, above=64).collect()}
-    assert pairs == {(a, b) for a in range(690, 700) for b in range(a)}
-
-
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
