@@ -22,21 +22,22 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     pairs = links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
     )
-    pairs, before = reliable_checkpoint(pairs.distinct()), None
-    while (now := _digest(pairs)) != before:
+    pairs = reliable_checkpoint(pairs.distinct())
+    while not _are_stars(pairs):
         both = pairs.union(pairs.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
         tied = both.join(least, "node").where("other > node and other != least").select("other", "least").distinct()
         down = tied.toDF("node", "other")
         least = down.groupBy("node").agg(F.min("other").alias("least"))
         moved = down.join(least, "node").where("other != least").select("other", "least")
-        pairs, before = reliable_checkpoint(moved.union(least).distinct().toDF("high", "low")), now
+        pairs = reliable_checkpoint(moved.union(least).distinct().toDF("high", "low"))
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         pairs.select("low", "low").distinct()
     )
 
 
-def _digest(pairs: DataFrame) -> tuple:
-    """Number of links and an order-free sum of their hashes, to see a change."""
-    hashed = F.xxhash64("high", "low").cast("decimal(20,0)")
-    return tuple(pairs.agg(F.count(F.lit(1)), F.sum(hashed)).first())
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour or only larger ones."""
+    ends = pairs.select(F.col("high").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(pairs.select("low", F.lit(0), F.lit(1)))
+    seen = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return seen.where("above + below > 1").isEmpty()

@@ -30,19 +30,18 @@ COMMON = 16
 Near = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def flood(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Links ``(item, others)`` that connect all ``size`` items which can be."""
-    left, reached = np.arange(size), []
-    while len(left):
-        if not reached:
-            reached, left = [left[0]], left[1:]
-            continue
-        one = reached.pop()
-        hit = near(one, left)
-        if hit.any():
-            yield one, left[hit]
+def flood(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """The connected ones of ``size`` items, component by component."""
+    left = np.arange(size)
+    while len(left) > 1:
+        reached, found, left = [left[0]], [left[:1]], left[1:]
+        while reached and len(left):
+            hit = near(reached.pop(), left)
+            found.append(left[hit])
             reached.extend(left[hit])
             left = left[~hit]
+        if len(found := np.concatenate(found)) > 1:
+            yield found
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,38 +60,41 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(members: DataFrame, near: Near) -> DataFrame:
-    """``(a, b)`` within each ``(group, block)`` of ``members``."""
-    node = members.schema["node"].dataType
+    """``(a, b)`` within each ``(group, block)`` of ``members``: a star around
+    the smallest node of each component."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            nodes = block.column(2)
-            found = list(flood(len(nodes), near(block.column(3)))) if len(nodes) > 1 else []
-            if found:
-                ones = np.repeat([one for one, _ in found], [len(others) for _, others in found])
-                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(ones)), nodes.take(pa.array(np.concatenate([x for _, x in found])))], ["a", "b"])
+            nodes = block.column(2).to_numpy()
+            for found in flood(len(nodes), near(block.column(3))) if len(nodes) > 1 else ():
+                others = np.unique(nodes[found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others) - 1, others[0])), pa.array(others[1:])], ["a", "b"])
         release_memory()
 
     dealt = members.select("group", "block", "node", "item").repartition("group", "block").sortWithinPartitions("group", "block")
-    return dealt.mapInArrow(run, f"a {node.simpleString()}, b {node.simpleString()}")
+    return dealt.mapInArrow(run, "a long, b long")
+
+
+def sharing(members: DataFrame) -> DataFrame:
+    """The rows ``(group, node)`` of groups with several members, and the group's ``size``."""
+    members = members.repartition("group")  # dealt out once for the sizes and the join with them
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return reliable_checkpoint(members.join(sizes, "group"))
 
 
 def connect(members: DataFrame, items: DataFrame, near: Near, block: int = BLOCK) -> DataFrame:
     """Components ``(node, component)`` of the links between near items of a group.
 
-    ``members`` has distinct rows ``(group, node)`` with ``group`` a long, and
-    ``items`` one row ``(node, item)`` for each node; a node may be in several
-    groups.  Nodes without a link have no row.
+    ``members`` is what ``sharing`` returns, with long numbers for groups and
+    nodes, and ``items`` has one row ``(node, item)`` for each node; a node may
+    be in several groups.  Nodes without a link have no row.
     """
-    members = members.repartition("group")  # dealt out once for the sizes and the join with them
-    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    placed = reliable_checkpoint(members.join(sizes, "group"))
+    placed = members.withColumn("blocks", F.ceil(F.col("size") / block).cast("int"))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     common = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "group"), F.col("size")) < COMMON)
     dealt = placed.select("group", "node", F.explode(F.when(common, every).otherwise(F.array(own))).alias("block"))
-    links = reliable_checkpoint(_links(dealt.join(items, "node"), near))
-    groups = connected_components(links)
+    groups = connected_components(_links(dealt.join(items, "node"), near))
 
     large = placed.where("blocks > 1")
     if large.isEmpty():
@@ -103,4 +105,5 @@ def connect(members: DataFrame, items: DataFrame, near: Near, block: int = BLOCK
     mixed = shares.groupBy("group").agg(F.max(F.struct("share", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     apart = large.join(mixed, "group").withColumn("apart", F.col("component") != F.col("main"))
     dealt = apart.select("group", "node", F.explode(F.when(F.col("apart"), every).otherwise(F.array(own))).alias("block"))
-    return connected_components(links.union(_links(dealt.join(items, "node"), near)))
+    known = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    return connected_components(known.union(_links(dealt.join(items, "node"), near)))

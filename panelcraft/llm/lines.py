@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.crowds import connect
+from panelcraft.llm.crowds import connect, sharing
 from panelcraft.llm.text import LETTERS, mix, release_memory, row_chunks, sequence_hashes, text_buffers, word_hashes
 from panelcraft.session import broadcast_if_small, reliable_checkpoint, spread_small_scan
 
@@ -62,9 +62,8 @@ def _bands(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """``(id, line, key, bands, item)`` of all lines with a word; ``item`` holds a
-    short hash of each word.  Lines of fewer than ``least`` words have neither
-    bands nor item."""
+    """``(id, line, key, bands)`` of all lines with a word; those of fewer than
+    ``least`` words have no bands."""
     for batch in batches:
         data, bounds = text_buffers(batch.column(1))
         for start, stop in row_chunks(bounds):
@@ -84,14 +83,11 @@ def _describe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
             row = np.repeat(np.arange(stop - start), count)[filled]
             line = filled - (np.cumsum(count) - count)[row]
             long = ~short[filled]
-            compared = words[np.repeat(~short, sizes)]
-            bands = _bands(compared, np.append(0, np.cumsum(sizes[~short]))) if long.any() else np.empty((0, BANDS), np.int32)
+            bands = _bands(words[np.repeat(~short, sizes)], np.append(0, np.cumsum(sizes[~short]))) if long.any() else np.empty((0, BANDS), np.int32)
             offsets = pa.array(np.append(0, np.cumsum(long * BANDS)).astype(np.int32))
-            ends = np.append(0, np.cumsum(long * sizes[filled] * 4)).astype(np.int32)
-            items = pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(ends), pa.py_buffer(compared.astype(np.uint32))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row + start)), pa.array(line.astype(np.int32)), pa.array(keys[filled].view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())), items],
-                ["id", "line", "key", "bands", "item"],
+                [batch.column(0).take(pa.array(row + start)), pa.array(line.astype(np.int32)), pa.array(keys[filled].view(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
+                ["id", "line", "key", "bands"],
             )
     release_memory()
 
@@ -120,9 +116,17 @@ def edit_similarity(one: list[int], other: list[int], least: float) -> bool:
     return False
 
 
-def _near_lines(items: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+def _words(column: pa.Array) -> Iterator[list[int]]:
+    """The word hashes of each text, a chunk of rows at a time."""
+    data, bounds = text_buffers(column)
+    for start, stop in row_chunks(bounds):
+        words, first = word_hashes(data[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start], _PLAIN, _ALONE)
+        yield from (words[a:b].tolist() for a, b in zip(first, first[1:]))
+
+
+def _near_lines(texts: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
     """Which lines are alike enough by edit distance."""
-    words = [np.frombuffer(x.as_py(), np.uint32).tolist() for x in items]
+    words = list(_words(texts))
     sizes = np.array([len(x) for x in words])
 
     def near(one: int, others: np.ndarray) -> np.ndarray:
@@ -145,13 +149,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     merged before: their lines count as lines of one document.
     """
     rows = spread_small_scan(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null"))
-    lines = reliable_checkpoint(rows.mapInArrow(lambda batches: _describe(batches, min_words), "id long, line int, key long, bands array<int>, item binary"))
-    known = lines.groupBy("key").agg(F.min(F.struct("id", "line", "bands", "item")).alias("first"), F.count(F.lit(1)).alias("times"))
-    known = reliable_checkpoint(known.select("key", "times", F.struct("first.id", "first.line").alias("first"), "first.bands", "first.item"))
+    lines = reliable_checkpoint(rows.mapInArrow(lambda batches: _describe(batches, min_words), "id long, line int, key long, bands array<int>"))
+    known = lines.groupBy("key").agg(F.min(F.struct("id", "line", "bands")).alias("first"), F.count(F.lit(1)).alias("times"))
+    known = reliable_checkpoint(known.select("key", "times", F.struct("first.id", "first.line").alias("first"), "first.bands"))
 
     bucket = F.shiftleft(F.col("band").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(F.lit(2**32 - 1)))
     buckets = known.select(F.col("key").alias("node"), F.posexplode("bands").alias("band", "value")).select(bucket.alias("group"), "node")
-    groups = connect(buckets, known.select(F.col("key").alias("node"), "item"), lambda items: _near_lines(items, least))
+    buckets = sharing(buckets)
+    groups = connect(buckets, _line_texts(rows, known, buckets), lambda texts: _near_lines(texts, least))
 
     grouped = known.join(groups.withColumnRenamed("node", "key"), "key", "left").where("times > 1 or component is not null")
     grouped = grouped.withColumn("component", F.coalesce("component", "key"))
@@ -161,6 +166,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return dropped.groupBy("id").agg(F.collect_set("line").alias("drop"))
 
 
+def _line_texts(rows: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(node, item)``: the lines in ``wanted``, read from their first occurrence."""
+    places = known.join(wanted.select(F.col("node").alias("key")).distinct(), "key", "left_semi").select("key", "first.*")
+    places = reliable_checkpoint(places.groupBy("id").agg(F.collect_list(F.struct("key", "line")).alias("wanted")))
+    found = rows.join(broadcast_if_small(places, max_bytes=BROADCAST_BYTES), "id")
+    pick = lambda lines: F.transform("wanted", lambda w: F.struct(w["key"].alias("node"), F.get(lines, w["line"]).alias("item")))
+    return reliable_checkpoint(found.select(F.inline(F.transform(F.array(F.split("text", "\n")), pick)[0])))
+
+
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, least: float = SIMILARITY) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, all rows and columns kept.
 

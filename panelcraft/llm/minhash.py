@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.crowds import connect
+from panelcraft.llm.crowds import connect, sharing
 from panelcraft.llm.text import mix, release_memory, shingle_sets
 from panelcraft.session import broadcast_if_small, reliable_checkpoint, spread_small_scan
 
@@ -166,10 +166,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     )
     sets = described.where("key is not null").groupBy("key").agg(F.first("bands").alias("bands"), F.first("sketch").alias("item"))
     sets = reliable_checkpoint(sets.withColumn("node", F.monotonically_increasing_id()))
-    buckets = sets.select("node", F.explode("bands").alias("group"))
+    buckets = sharing(sets.select("node", F.explode("bands").alias("group")))
     likely = connect(buckets, sets.select("node", "item"), lambda sketches: _near_sketches(sketches, percent))
 
-    crowds = likely.select(F.col("component").alias("group"), "node")
+    crowds = sharing(likely.select(F.col("component").alias("group"), "node"))
     texts = _texts(rows, described, sets.join(likely, "node", "left_semi").select("key", "node"))
     groups = connect(crowds, texts, lambda some: _near_sets(some, words, percent), SET_BLOCK)
     names = sets.select("node", "key")

@@ -34,6 +34,6 @@ def test_components_equal_a_comparison_of_all_pairs(spark, block):
     groups = [draw.sample(sorted(numbers), k) for k in (1, 2, 3, 30, 90)]
     members = spark.createDataFrame([(g, n) for g, nodes in enumerate(groups) for n in nodes], "group long, node long")
     items = spark.createDataFrame([(n, str(x)) for n, x in numbers.items()], "node long, item string")
-    found = dict(crowds.connect(members, items, near_numbers, block).collect())
+    found = dict(crowds.connect(crowds.sharing(members), items, near_numbers, block).collect())
     assert {n: found.get(n, n) for n in numbers} == expected(groups, numbers)
-    assert crowds.connect(members.limit(0), items, near_numbers, block).count() == 0
+    assert crowds.connect(crowds.sharing(members.limit(0)), items, near_numbers, block).count() == 0
