@@ -76,10 +76,16 @@ def _links(members: DataFrame, near: Near) -> DataFrame:
 
 
 def sharing(members: DataFrame) -> DataFrame:
-    """The rows ``(group, node)`` of groups with several members, and the group's ``size``."""
+    """The rows ``(group, node)`` of groups with several members, and the group's ``size``.
+
+    Alike items share many groups.  Of groups with the very same members only
+    one is returned, as searching it again would find nothing new.
+    """
     members = members.repartition("group")  # dealt out once for the sizes and the join with them
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return reliable_checkpoint(members.join(sizes, "group"))
+    name = lambda seed: F.bit_xor(F.xxhash64("node", F.lit(seed)))
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), name(1).alias("one"), name(2).alias("two")).where("size > 1")
+    once = sizes.groupBy("size", "one", "two").agg(F.min("group").alias("group")).select("group", "size")
+    return reliable_checkpoint(members.join(once, "group"))
 
 
 def connect(members: DataFrame, items: DataFrame, near: Near, block: int = BLOCK) -> DataFrame:
