@@ -26,37 +26,38 @@ from panelcraft.session import reliable_checkpoint
 BLOCK = 1024
 COMMON = 16
 
-# Takes the items of a block; the result tells which of ``others`` are near ``one``.
+# Takes the items of many groups; the result tells which of ``others``, ascending
+# positions within one group, are near the item ``one`` of that group.
 Near = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def flood(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
-    """The connected ones of ``size`` items, component by component."""
-    left = np.arange(size)
+def flood(left: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """The connected ones of the items ``left``, component by component."""
     while len(left) > 1:
         reached, found, left = [left[0]], [left[:1]], left[1:]
         while reached and len(left):
             hit = near(reached.pop(), left)
-            found.append(left[hit])
-            reached.extend(left[hit])
-            left = left[~hit]
-        if len(found := np.concatenate(found)) > 1:
-            yield found
+            if hit.any():
+                found.append(left[hit])
+                reached.extend(left[hit])
+                left = left[~hit]
+        if len(found) > 1:
+            yield np.concatenate(found)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with one group and block; rows arrive sorted by them."""
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Batches of whole ``(group, block)`` runs with the runs' bounds; rows arrive sorted by them."""
     rest = None
     for batch in batches:
         if rest is not None:
             batch = pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
-        keys = np.column_stack([batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)])
-        bounds = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
-        for start, stop in zip(bounds, bounds[1:]):
-            yield batch.slice(start, stop - start)
+        keys = [batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)]
+        bounds = [0, *(np.flatnonzero((keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1])) + 1).tolist()]
+        if bounds[-1]:
+            yield batch.slice(0, bounds[-1]), bounds
         rest = batch.slice(bounds[-1])
     if rest is not None and rest.num_rows:
-        yield rest
+        yield rest, [0, rest.num_rows]
 
 
 def _links(members: DataFrame, near: Near) -> DataFrame:
@@ -64,11 +65,13 @@ def _links(members: DataFrame, near: Near) -> DataFrame:
     the smallest node of each component."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            nodes = block.column(2).to_numpy()
-            for found in flood(len(nodes), near(block.column(3))) if len(nodes) > 1 else ():
-                others = np.unique(nodes[found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others) - 1, others[0])), pa.array(others[1:])], ["a", "b"])
+        for batch, bounds in _whole_blocks(batches):
+            nodes, close, stars = batch.column(2).to_numpy(), near(batch.column(3)), []
+            for start, stop in zip(bounds, bounds[1:]):
+                stars += (np.sort(nodes[found]) for found in flood(np.arange(start, stop), close))
+            if stars:
+                hubs = np.repeat([star[0] for star in stars], [len(star) - 1 for star in stars])
+                yield pa.RecordBatch.from_arrays([pa.array(hubs), pa.array(np.concatenate([star[1:] for star in stars]))], ["a", "b"])
         release_memory()
 
     dealt = members.select("group", "block", "node", "item").repartition("group", "block").sortWithinPartitions("group", "block")

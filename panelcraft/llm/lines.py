@@ -130,15 +130,15 @@ def _near_lines(texts: pa.Array, least: float) -> Callable[[int, np.ndarray], np
     sizes = np.array([len(x) for x in words])
     ends = np.cumsum(sizes)
     codes = np.unique(np.concatenate([np.array(x, np.uint64) for x in words]), return_inverse=True)[1]
-    marked = np.zeros(len(codes), bool)
+    begins, marked = ends - sizes, np.zeros(len(codes), bool)
 
     def near(one: int, others: np.ndarray) -> np.ndarray:
-        own = codes[ends[one] - sizes[one] : ends[one]]
+        own, first = codes[begins[one] : ends[one]], begins[others[0]]
         marked[own] = True
-        known = np.append(0, np.cumsum(marked[codes]))
+        known = np.append(0, np.cumsum(marked[codes[first : ends[others[-1]]]]))
         marked[own] = False
         # Words that only one of the lines has must go in any case.
-        total, shared = sizes[others] + sizes[one], known[ends[others]] - known[ends[others] - sizes[others]]
+        total, shared = sizes[others] + sizes[one], known[ends[others] - first] - known[begins[others] - first]
         fits = total - 2 * np.minimum(shared, sizes[one]) <= (1 - least) * total + 1e-9
         for k in np.flatnonzero(fits):
             fits[k] = edit_similarity(words[one], words[others[k]], least)
@@ -163,7 +163,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     bucket = F.shiftleft(F.col("band").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(F.lit(2**32 - 1)))
     distinct = lines.where(F.size("bands") > 0).groupBy(F.col("key").alias("node")).agg(F.min("bands").alias("bands"))
-    buckets = distinct.select("node", F.posexplode("bands").alias("band", "value")).select(bucket.alias("group"), "node")
+    # Stored, so that the sizes of the buckets and their members share one shuffle.
+    buckets = reliable_checkpoint(distinct).select("node", F.posexplode("bands").alias("band", "value")).select(bucket.alias("group"), "node")
     buckets = sharing(buckets)
     groups = connect(buckets, _line_texts(rows, known, buckets), lambda texts: _near_lines(texts, least))
 
