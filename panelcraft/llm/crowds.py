@@ -84,7 +84,8 @@ def sharing(members: DataFrame) -> DataFrame:
     Alike items share many groups.  Of groups with the very same members only
     one is returned, as searching it again would find nothing new.
     """
-    members = members.repartition("group")  # dealt out once for the sizes and the join with them
+    # Dealt out once for the sizes and the join with them, as both need the same rows.
+    members = members.where("group is not null").repartition("group")
     name = lambda seed: F.bit_xor(F.xxhash64("node", F.lit(seed)))
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), name(1).alias("one"), name(2).alias("two")).where("size > 1")
     once = sizes.groupBy("size", "one", "two").agg(F.min("group").alias("group")).select("group", "size")
