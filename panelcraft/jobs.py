@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcraft.operators import clean, enrich, reshape
 from panelcraft.operators.ranking import percent_rank as rank_percent
 from panelcraft.operators.schema import conform_schema, declared_schema
-from panelcraft.plans import audit, cells, models, panel, publish, revisions, scores
+from panelcraft.plans import audit, cells, models, panel, publish, releases, revisions, scores
 from panelcraft.session import work_folder
 from panelcraft.sources import storage, workbook
 from panelcraft.sources.tables import ENTITIES, PanelTables
@@ -306,6 +306,14 @@ def composite_score(spark, folder):
     return scores.composite_score(map_data(spark, folder))
 
 
+def country_documents(spark, folder):
+    """One JSON document per country for the map's detail view."""
+    t = _tables(spark, folder)
+    root = work_folder(spark, "documents")
+    storage.write_dataset(scores.country_documents(t.wide, t.entities, t.series, t.polarity), root, "country_documents", fmt="json")
+    return storage.read_declared(spark, root, "country_documents", fmt="json")
+
+
 def top_k_per_series(spark, folder):
     """The best-scoring countries of each series."""
     return scores.top_k_per_series(map_data(spark, folder), TOP_K)
@@ -351,6 +359,21 @@ def cluster_entity_profiles(spark, folder):
     return scores.cluster_entity_profiles(map_data(spark, folder))
 
 
+# -- deliveries ------------------------------------------------------------------
+
+
+def map_release_changes(spark, folder):
+    """Scores of the map that are new or changed with each release."""
+    t = _tables(spark, folder)
+    return releases.map_release_changes(t.wide, t.entities, t.series, t.polarity)
+
+
+def file_withdrawal_impact(spark, folder):
+    """Map rows that each source file feeds, and that its withdrawal would change."""
+    t = _tables(spark, folder)
+    return releases.file_withdrawal_impact(t.wide, t.entities, t.series)
+
+
 # -- models ----------------------------------------------------------------------
 
 

@@ -27,21 +27,19 @@ def _scaled(number: Column, band: Column) -> Column:
     return F.concat(parts[0], F.lit("E"), exponent.cast("string")).try_cast(BAND_DECIMAL)
 
 
-def group_means(rows: DataFrame, keys: list[str], exact: Column | None = None) -> DataFrame:
-    """Sums and means of the finite doubles in ``value`` per group of ``keys``.
+def exact_sums(rows: DataFrame, keys: list[str], exact: Column | None = None) -> DataFrame:
+    """Exact sums of the finite doubles in ``value`` per group of ``keys``, one
+    row for each band of numbers that the group has.
 
-    ``exact`` may give the same number as a decimal read from its text.  Returns
-    the keys with ``n_values``, ``min_value``, ``max_value``, ``mean_value``,
-    ``sum_value`` and, for exact rounding, ``_sum``: the decimal sum, NULL where
-    a group has numbers outside the plain range.  Groups without a number have
-    no row.  Partial sums are built before each shuffle, so a group of any size
-    sends a few rows per task.
+    ``exact`` may give the same number as a decimal read from its text.  Sums of
+    smaller groups can be added to those of larger ones by ``add_sums`` and
+    turned into means by ``means_of_sums``.
     """
     value = F.col("value")
     plain = F.when(F.abs(value) < PLAIN_BELOW, (value if exact is None else exact).try_cast(EXACT_DECIMAL))
     is_plain = F.coalesce(plain.cast("double") == value, F.lit(False))
     band = F.when(~is_plain, F.floor(F.log10(F.abs(value)) / BAND_DIGITS).cast("int"))
-    parts = (
+    return (
         rows.where(value.isNotNull())
         .select(*keys, "value", plain.alias("_plain"), band.alias("_band"))
         .groupBy(*keys, "_band")
@@ -53,8 +51,18 @@ def group_means(rows: DataFrame, keys: list[str], exact: Column | None = None) -
             F.max("value").alias("_max"),
         )
     )
+
+
+def add_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``exact_sums`` added up for the groups of fewer ``keys``."""
+    totals = [F.sum(c).alias(c) for c in ("_plain", "_scaled", "_n")]
+    return sums.groupBy(*keys, "_band").agg(*totals, F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+
+
+def means_of_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """The columns of ``group_means`` from the sums of the same ``keys``."""
     bands = F.collect_list(F.when(F.col("_band").isNotNull(), F.struct("_band", "_scaled")))
-    groups = parts.groupBy(*keys).agg(
+    groups = sums.groupBy(*keys).agg(
         F.max("_plain").alias("_plain"),
         F.sort_array(bands, asc=False).alias("_bands"),
         F.sum("_n").alias("n_values"),
@@ -84,9 +92,27 @@ def group_means(rows: DataFrame, keys: list[str], exact: Column | None = None) -
     )
 
 
+def group_means(rows: DataFrame, keys: list[str], exact: Column | None = None) -> DataFrame:
+    """Sums and means of the finite doubles in ``value`` per group of ``keys``.
+
+    ``exact`` may give the same number as a decimal read from its text.  Returns
+    the keys with ``n_values``, ``min_value``, ``max_value``, ``mean_value``,
+    ``sum_value`` and, for exact rounding, ``_sum``: the decimal sum, NULL where
+    a group has numbers outside the plain range.  Groups without a number have
+    no row.  Partial sums are built before each shuffle, so a group of any size
+    sends a few rows per task.
+    """
+    return means_of_sums(exact_sums(rows, keys, exact), keys)
+
+
 def rounded_group_means(rows: DataFrame, keys: list[str], exact: Column | None = None, digits: int = 1) -> DataFrame:
     """Per group, the mean rounded half away from zero, as ``value``."""
-    means = group_means(rows, keys, exact)
+    return rounded_means_of_sums(exact_sums(rows, keys, exact), keys, digits)
+
+
+def rounded_means_of_sums(sums: DataFrame, keys: list[str], digits: int = 1) -> DataFrame:
+    """``rounded_group_means`` from the sums of the same ``keys``."""
+    means = means_of_sums(sums, keys)
     rounded = F.round("mean_value", digits)
     return means.select(
         *keys,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -66,6 +67,24 @@ DECLARED_SCHEMAS: dict[str, StructType] = {
     "bad_cells": _schema(
         ("source_file", _S), ("country_code", _S), ("series_code", _S), ("year", _I), ("cell_text", _S)
     ),
+    "country_documents": _schema(
+        ("country_name", _S),
+        ("score", _D),
+        ("rank", _I),
+        (
+            "indicators",
+            ArrayType(
+                _schema(
+                    ("series_name", _S),
+                    ("value", _D),
+                    ("value_percentile", _D),
+                    ("first_year", _I),
+                    ("last_year", _I),
+                    ("n_values", LongType()),
+                )
+            ),
+        ),
+    ),
 }
 
 PANEL_NUMERIC_SCHEMA = _schema(*_ENRICHED, ("is_aggregate", _B))

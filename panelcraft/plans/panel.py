@@ -50,6 +50,9 @@ LONG_COLUMNS = (
     "definition",
 )
 
+# A row of the map; entities that share a name share their rows.
+MAP_KEYS = ("series_name", "country_name")
+
 CELL_KEYS = ("country_code", "country_name", "series_code", "series_name", "source_file")
 
 NUMERIC_COLUMNS = (
@@ -125,6 +128,12 @@ def country_rows(wide: DataFrame, entities: DataFrame, series: DataFrame) -> Dat
     return numeric_rows(wide, entities, series).where(~F.col("is_aggregate")).drop("is_aggregate")
 
 
+def country_numbers(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
+    """The numbers behind the map's means, each with its year and source file."""
+    rows = join_series(join_country(numeric_cells(wide), entities), series)
+    return rows.where(~aggregate_flag("region", AGGREGATE_MARKER)).select(*MAP_KEYS, "year", "source_file", "value", "value_exact")
+
+
 def country_means(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
     """The rounded mean of the country-side numbers per series and country name."""
     return rounded_group_means(country_rows(wide, entities, series), ["series_name", "country_name"], F.col("value_exact"))

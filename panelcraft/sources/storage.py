@@ -1,4 +1,4 @@
-"""Stored datasets: ``<root>/<name>`` in Parquet or CSV, with declared schemas.
+"""Stored datasets: ``<root>/<name>`` in Parquet, CSV or JSON lines, with declared schemas.
 
 Paths are plain Hadoop URIs, so the same calls work on local disks, HDFS and
 object stores.  Writers are Spark's distributed writers; nothing is collected
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from panelcraft.operators.schema import conform_schema, declared_schema
 
-FORMATS = ("parquet", "csv")
+FORMATS = ("parquet", "csv", "json")
 MODES = ("overwrite", "append")
 
 # CSV options that round-trip text exactly: quotes doubled, white space kept,
@@ -69,7 +69,7 @@ def read_dataset(
     path = dataset_path(root, name)
     if fmt == "csv":
         return reader.options(**CSV_OPTIONS).csv(path)
-    return reader.parquet(path)
+    return reader.format(fmt).load(path)
 
 
 def write_dataset(
@@ -113,7 +113,7 @@ def write_dataset(
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:
-        writer.parquet(path)
+        writer.format(fmt).save(path)
     return path
 
 
