@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 # Lines that share four fifths of their words agree in one band of 20 nearly always.
 BANDS = 20
 BAND_ROWS = 3
+# Lines of more words are compared edit by edit, as their bit sets would grow with the square.
+BIT_WORDS = 4096
 # Above this size the join with the documents is a shuffled one.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -53,9 +55,10 @@ def _bands(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     after = np.append(words[1:], np.uint64(0))
     after[first[1:] - 1] = 0
     pairs, out = mix(words * np.uint64(3) + after + np.uint64(1)), np.zeros((len(first) - 1, BANDS), np.uint64)
+    mixed, high = np.empty_like(pairs), np.empty_like(pairs)
     for k, seed in enumerate(_SEEDS):
-        mixed = pairs * seed
-        mixed ^= mixed >> np.uint64(32)
+        np.multiply(pairs, seed, out=mixed)
+        mixed ^= np.right_shift(mixed, np.uint64(32), out=high)
         mixed *= _SEEDS[0]
         out[:, k // BAND_ROWS] += np.minimum.reduceat(mixed, first[:-1]) * seed
     return (mix(out) >> np.uint64(32)).astype(np.uint32).view(np.int32)
@@ -96,10 +99,38 @@ def edit_similarity(one: list[int], other: list[int], least: float) -> bool:
     """Whether insertions and deletions of words leave ``least`` of both lines.
 
     With ``d`` of them between lines of ``n`` and ``m`` words the similarity is
-    ``1 - d / (n + m)``.  The search stops as soon as too many are needed.
+    ``1 - d / (n + m)``.
     """
+    most = int((1 - least) * (len(one) + len(other)) + 1e-9)
+    if min(len(one), len(other)) > BIT_WORDS:
+        return _within_edits(one, other, most)
+    return len(one) + len(other) - 2 * _common_words(*sorted((one, other), key=len)) <= most
+
+
+def _common_words(short: list[int], long: list[int]) -> int:
+    """Length of the longest common subsequence, with a bit for each word of
+    ``short`` between the ends that both lines have."""
+    size = len(short)
+    start = next((k for k, (a, b) in enumerate(zip(short, long)) if a != b), size)
+    short, long = short[start:][::-1], long[start:][::-1]
+    end = next((k for k, (a, b) in enumerate(zip(short, long)) if a != b), len(short))
+    short, long = short[end:], long[end:]
+    places: dict[int, int] = {}
+    for k, word in enumerate(short):
+        places[word] = places.get(word, 0) | 1 << k
+    every = (1 << len(short)) - 1
+    open_places = every
+    for word in long:
+        hit = open_places & places.get(word, 0)
+        if hit:
+            open_places = (open_places + hit | open_places - hit) & every
+    return size - open_places.bit_count()
+
+
+def _within_edits(one: list[int], other: list[int], most: int) -> bool:
+    """Whether ``most`` edits are enough; takes memory for the edits only and
+    stops as soon as too many are needed."""
     n, m = len(one), len(other)
-    most = int((1 - least) * (n + m) + 1e-9)
     # Words that the other line lacks must go in any case.
     if n + m - 2 * sum((Counter(one) & Counter(other)).values()) > most:
         return False
@@ -116,20 +147,13 @@ def edit_similarity(one: list[int], other: list[int], least: float) -> bool:
     return False
 
 
-def _words(column: pa.Array) -> Iterator[list[int]]:
-    """The word hashes of each text, a chunk of rows at a time."""
-    data, bounds = text_buffers(column)
-    for start, stop in row_chunks(bounds):
-        words, first = word_hashes(data[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start], _PLAIN, _ALONE)
-        yield from (words[a:b].tolist() for a, b in zip(first, first[1:]))
-
-
 def _near_lines(texts: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
     """Which lines are alike enough by edit distance."""
-    words = list(_words(texts))
-    sizes = np.array([len(x) for x in words])
+    data, bounds = text_buffers(texts)
+    parts = [word_hashes(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], _PLAIN, _ALONE) for a, b in row_chunks(bounds)]
+    sizes = np.concatenate([np.diff(first) for _, first in parts])
     ends = np.cumsum(sizes)
-    codes = np.unique(np.concatenate([np.array(x, np.uint64) for x in words]), return_inverse=True)[1]
+    codes = np.unique(np.concatenate([words for words, _ in parts]), return_inverse=True)[1]
     begins, marked = ends - sizes, np.zeros(len(codes), bool)
 
     def near(one: int, others: np.ndarray) -> np.ndarray:
@@ -140,8 +164,10 @@ def _near_lines(texts: pa.Array, least: float) -> Callable[[int, np.ndarray], np
         # Words that only one of the lines has must go in any case.
         total, shared = sizes[others] + sizes[one], known[ends[others] - first] - known[begins[others] - first]
         fits = total - 2 * np.minimum(shared, sizes[one]) <= (1 - least) * total + 1e-9
-        for k in np.flatnonzero(fits):
-            fits[k] = edit_similarity(words[one], words[others[k]], least)
+        likely = np.flatnonzero(fits)
+        words = own.tolist() if len(likely) else []
+        for k in likely:
+            fits[k] = edit_similarity(words, codes[begins[others[k]] : ends[others[k]]].tolist(), least)
         return fits
 
     return near

@@ -249,3 +249,25 @@ def test_rows_that_repeat_an_id_are_mixed_as_often_as_drawn(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     drawn = mixture.draw(docs, {"a": 1}, total=1.5).agg(F.sum(F.size("shards"))).first()[0]
     assert mixture.mix(docs, {"a": 1}, total=1.5).count() == drawn <= 2 * len(rows)
+
+
+def test_edit_similarity_equals_a_table_of_all_prefixes():
+    def common(one, other):
+        row = [0] * (len(other) + 1)
+        for x in one:
+            new = [0]
+            for j, y in enumerate(other):
+                new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
+            row = new
+        return row[-1]
+
+    draw = random.Random(3)
+    for _ in range(500):
+        one = [draw.randrange(9) for _ in range(draw.randint(1, 30))]
+        other = [x for x in one if draw.random() > 0.1] + [draw.randrange(9) for _ in range(draw.randint(0, 2))] or [1]
+        edits = len(one) + len(other) - 2 * common(one, other)
+        assert lines.edit_similarity(one, other, 0.8) == (edits <= 0.2 * (len(one) + len(other)) + 1e-9)
+    # Lines beyond the bit sets' length, with one word in eleven replaced, then one in four.
+    long = list(range(5000))
+    assert lines.edit_similarity(long, [-x if x % 11 == 1 else x for x in long], 0.8)
+    assert not lines.edit_similarity(long, [-x if x % 4 == 1 else x for x in long], 0.8)
