@@ -37,11 +37,14 @@ def _windows(text: str) -> np.ndarray:
 class ContextTrees:
     """Frozen context trees of several languages, as cost tables.
 
-    ``windows`` maps a language to its distinct windows and their counts.
+    ``windows`` maps a language to its distinct windows and their counts;
+    without any language every text is unknown.
     """
 
     def __init__(self, windows: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(windows)
+        if not windows:
+            return
         seen = np.unique(np.concatenate([windows[x][0] for x in self.languages]) & 255)
         self.letters = len(seen) + 1  # the last one stands for every byte not seen
         self._letter = np.full(256, self.letters - 1, np.int64)

@@ -271,3 +271,9 @@ def test_edit_similarity_equals_a_table_of_all_prefixes():
     long = list(range(5000))
     assert lines.edit_similarity(long, [-x if x % 11 == 1 else x for x in long], 0.8)
     assert not lines.edit_similarity(long, [-x if x % 4 == 1 else x for x in long], 0.8)
+
+
+def test_without_a_known_language_every_text_is_unknown(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "", None)], "doc_id long, text string, lang string")
+    found = docs.select(language.predict(language.train(docs), F.col("text")).alias("p")).select("p.*").collect()
+    assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 3
