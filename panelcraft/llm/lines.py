@@ -184,13 +184,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = spread_small_scan(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null"))
     lines = reliable_checkpoint(rows.mapInArrow(lambda batches: _describe(batches, min_words), "id long, line int, key long, bands array<int>"))
-    known = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("times"))
-    known = reliable_checkpoint(known)
+    # The first occurrence brings the bands along, so lines are grouped and stored once.
+    first = lines.groupBy("key").agg(F.min(F.struct("id", "line", "bands")).alias("first"), F.count(F.lit(1)).alias("times"))
+    first = reliable_checkpoint(first)
+    known = first.select("key", F.struct("first.id", "first.line").alias("first"), "times")
 
     bucket = F.shiftleft(F.col("band").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(F.lit(2**32 - 1)))
-    distinct = lines.where(F.size("bands") > 0).groupBy(F.col("key").alias("node")).agg(F.min("bands").alias("bands"))
-    # Stored, so that the sizes of the buckets and their members share one shuffle.
-    buckets = reliable_checkpoint(distinct).select("node", F.posexplode("bands").alias("band", "value")).select(bucket.alias("group"), "node")
+    buckets = first.select(F.col("key").alias("node"), F.posexplode("first.bands").alias("band", "value")).select(bucket.alias("group"), "node")
     buckets = sharing(buckets)
     groups = connect(buckets, _line_texts(rows, known, buckets), lambda texts: _near_lines(texts, least))
 
