@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from panelcraft.plans import panel
+from panelcraft.plans import audit, cells, models, panel
 from panelcraft.sources.tables import PanelTables
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -60,3 +60,14 @@ def test_country_year_has_no_python(tables):
     plan = plan_text(panel.country_year(tables.wide, tables.entities, tables.series, tables.polarity))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "Window" in plan
+
+
+def _hash_shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_cell_histories_are_shuffled_once(tables):
+    """What follows per entity and series uses the shuffle of the cells."""
+    values = cells.cell_values(tables.wide)
+    for follow in (cells.latest_value, cells.trend_slope, cells.yoy_change, cells.interpolate_gaps):
+        assert _hash_shuffles(follow(values)) == 1, follow.__name__
