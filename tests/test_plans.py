@@ -71,3 +71,7 @@ def test_cell_histories_are_shuffled_once(tables):
     values = cells.cell_values(tables.wide)
     for follow in (cells.latest_value, cells.trend_slope, cells.yoy_change, cells.interpolate_gaps):
         assert _hash_shuffles(follow(values)) == 1, follow.__name__
+
+
+def test_release_diff_groups_lines_not_cells(tables):
+    assert "Expand" not in cells.release_diff(tables.wide)._jdf.queryExecution().executedPlan().toString()
