@@ -121,11 +121,18 @@ def entity_coverage(wide: DataFrame, entities: DataFrame, series: DataFrame) ->
 
 def first_last_year(wide: DataFrame) -> DataFrame:
     """Per entity code and series code: first and last year with a number."""
-    cells = unpivot_years(wide, keep_ids=["country_code", "series_code"]).where(is_numeric("value"))
-    return cells.groupBy("country_code", "series_code").agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.count_distinct("year").cast("int").alias("years_with_data"),
+    years = year_columns(wide)
+    # One row per line is grouped, not one per cell.
+    has_number = [F.max(is_numeric(F.col(name).cast("string"))).alias(name) for name, _ in years]
+    histories = wide.groupBy("country_code", "series_code").agg(F.count(F.lit(1)).alias("_lines"), *has_number)
+    present = F.array_compact(F.array(*[F.when(F.col(name), F.lit(year)) for name, year in years]).cast("array<int>"))
+    spans = histories.select("country_code", "series_code", present.alias("_years")).where(F.size("_years") > 0)
+    return spans.select(
+        "country_code",
+        "series_code",
+        F.array_min("_years").alias("first_year"),
+        F.array_max("_years").alias("last_year"),
+        F.size("_years").alias("years_with_data"),
     )
 
 

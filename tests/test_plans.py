@@ -75,3 +75,7 @@ def test_cell_histories_are_shuffled_once(tables):
 
 def test_release_diff_groups_lines_not_cells(tables):
     assert "Expand" not in cells.release_diff(tables.wide)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_last_year_groups_lines_not_cells(tables):
+    assert "Expand" not in audit.first_last_year(tables.wide)._jdf.queryExecution().executedPlan().toString()
