@@ -48,6 +48,19 @@ def test_value_ranks_match_brute_force(spark, strategy, max_rows):
         assert record["_n"] == len(group)
 
 
+def test_large_groups_are_ranked_without_joining_rows_back(spark):
+    """One value makes up most of the hot group; no task gets all of its rows."""
+    rows = [("hot", 7.0)] * 3000 + [("hot", float(i)) for i in range(1000)] + [("hot", None)] * 50 + [("small", 1.0), ("small", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    ranked = with_value_ranks(df, ["g"], "v", max_group_rows=500)
+    got = {(r.g, r.v): (r._lt, r._eq, r._n) for r in ranked.collect()}
+    assert ranked.count() == len(rows)
+    assert got["hot", 7.0] == (7, 3001, 4000) and got["hot", 999.0] == (3999, 1, 4000)
+    assert got["hot", None] == got["small", None] == (None, None, None) and got["small", 1.0] == (0, 1, 1)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Scan parquet" in plan
+
+
 def test_ranks_without_groups(spark):
     rows = [(float(v),) for v in [5, 1, 3, 3, 9, 1]]
     df = spark.createDataFrame(rows, "v double")
