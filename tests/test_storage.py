@@ -84,6 +84,8 @@ def test_publish_writes_both_copies(spark, awkward, scratch):
     stored = storage.publish(awkward, scratch, "agg_region", "bi")
     csv_copy = storage.read_declared(spark, f"{scratch}/bi", "agg_region", fmt="csv")
     assert stored.count() == csv_copy.count() == 3
+    # Each row repeats its series' long definition, which takes little room only when compressed.
+    assert all(f.endswith(".csv.gz") for f in csv_copy.inputFiles())
 
 
 def test_overwrite_leaves_no_old_partition(spark, scratch):
