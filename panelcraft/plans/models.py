@@ -52,7 +52,8 @@ def forecast_next_year(cells: DataFrame, target_year: int, train_until: int | No
     if train_until is not None:
         cells = cells.where(F.col("year") <= train_until)
     cells = cells.where(F.col("year") < target_year)
-    persistence = fit_trend_persistence(cells)
+    # One row per series, stored so that its size check does not fit it again.
+    persistence = reliable_checkpoint(fit_trend_persistence(cells))
     steps = _changes(cells)
     last = steps.groupBy(*PAIR).agg(F.max(F.struct("year", "value", "delta", "gap")).alias("_l"))
     last = last.select(

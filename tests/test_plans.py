@@ -73,6 +73,10 @@ def test_cell_histories_are_shuffled_once(tables):
         assert _hash_shuffles(follow(values)) == 1, follow.__name__
 
 
+def test_forecast_fits_persistence_once(tables):
+    assert _hash_shuffles(models.forecast_next_year(cells.cell_values(tables.wide), 2021)) == 1
+
+
 def test_release_diff_groups_lines_not_cells(tables):
     assert "Expand" not in cells.release_diff(tables.wide)._jdf.queryExecution().executedPlan().toString()
 
