@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators.ranking import join_on
-from panelcraft.session import broadcast_if_small, reliable_checkpoint
+from panelcraft.session import broadcast_if_small, reliable_checkpoint, store
 
 PAIR = ["country_code", "series_code"]
 
@@ -110,44 +110,54 @@ def impute_missing_values(
     an entity's own level from its history plus the year profile of its peer
     group (entities of the same region).  The two parts are fitted on the
     observed cells by alternating means, repeated until the largest change
-    falls below ``tolerance`` times the data's scale.  Every iteration is
-    checkpointed, so the lineage stays short.  A year in which no peer has
+    falls below ``tolerance`` times the data's scale.  A year in which no peer has
     data falls back to the entity's level.
+
+    Each entity's history of a series is stored as one row, no longer than the
+    panel has years.  A fit reads these rows and moves only the year profiles,
+    of which there is one per series and peer group.
     """
-    observed = join_on(cells.select(*PAIR, "year", "value"), broadcast_if_small(entity_peer_groups(entities)), ["country_code"], "left")
-    observed = reliable_checkpoint(observed.withColumn("peer", F.coalesce("peer", F.lit("(none)"))))
+    peers = broadcast_if_small(entity_peer_groups(entities))
+    histories = cells.groupBy(*PAIR).agg(F.collect_list(F.struct("year", "value")).alias("_cells"))
+    histories = join_on(histories, peers, ["country_code"], "left").withColumn("peer", F.coalesce("peer", F.lit("(none)")))
+    histories = store(histories, "histories")
+    observed = histories.select(F.inline("_cells"))
     scale = observed.agg(F.avg(F.abs("value"))).first()[0] or 1.0
-    level = reliable_checkpoint(observed.groupBy(*PAIR).agg(F.avg("value").alias("level")))
-
-    def shifts(levels: DataFrame) -> DataFrame:
-        with_level = join_on(observed, levels, PAIR)
-        return with_level.groupBy("series_code", "peer", "year").agg(
-            F.avg(F.col("value") - F.col("level")).alias("shift")
-        )
 
-    iterations = 0
+    def with_level(rows: DataFrame, profiles: DataFrame | None, name: str) -> DataFrame:
+        """The rows' levels under the year profiles, as ``name`` and ``name_shifts``."""
+        if profiles is None:
+            rows = rows.withColumn(f"{name}_shifts", F.lit(None).cast("map<int,double>"))
+        else:
+            rows = join_on(rows, broadcast_if_small(profiles.withColumnRenamed("_shifts", f"{name}_shifts")), ["series_code", "peer"])
+        shift_of = lambda cell: F.coalesce(F.col(f"{name}_shifts")[cell["year"]], F.lit(0.0))
+        total = F.aggregate("_cells", F.lit(0.0), lambda total, cell: total + (cell["value"] - shift_of(cell)))
+        return rows.withColumn(name, total / F.size("_cells"))
+
+    def profiles_of(levels: DataFrame) -> DataFrame:
+        rows = levels.select("series_code", "peer", "level", F.inline("_cells"))
+        shifts = rows.groupBy("series_code", "peer", "year").agg(F.avg(F.col("value") - F.col("level")).alias("shift"))
+        by_year = F.map_from_entries(F.collect_list(F.struct("year", "shift")))
+        return reliable_checkpoint(shifts.groupBy("series_code", "peer").agg(by_year.alias("_shifts")))
+
+    iterations, profiles = 0, None
     for iterations in range(1, max_iter + 1):
-        with_shift = join_on(observed, shifts(level), ["series_code", "peer", "year"])
-        new_level = reliable_checkpoint(
-            with_shift.groupBy(*PAIR).agg(F.avg(F.col("value") - F.col("shift")).alias("level"))
-        )
-        change = join_on(level, new_level.withColumnRenamed("level", "_new"), PAIR).agg(
-            F.max(F.abs(F.col("level") - F.col("_new")))
-        ).first()[0] or 0.0
-        level = new_level
+        levels = with_level(histories, profiles, "level")
+        profiles = profiles_of(levels)
+        change = with_level(levels, profiles, "_new").agg(F.max(F.abs(F.col("level") - F.col("_new")))).first()[0] or 0.0
         # The shifts are a function of the levels, so settled levels mean
         # settled estimates.
         if change <= tolerance * scale:
             break
-    shift = reliable_checkpoint(shifts(level))
-    pairs = observed.select(*PAIR, "peer").distinct()
-    years = pairs.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
-    missing = join_on(years, observed.select(*PAIR, "year"), [*PAIR, "year"], "left_anti")
-    estimated = join_on(join_on(missing, level, PAIR), shift, ["series_code", "peer", "year"], "left")
-    return estimated.select(
+    levels = with_level(histories, profiles, "level").drop("level_shifts")
+    fitted = join_on(levels, broadcast_if_small(profiles_of(levels)), ["series_code", "peer"])
+    years = F.sequence(F.lit(first_year), F.lit(last_year))
+    missing = fitted.withColumn("year", F.explode(F.array_except(years, F.transform("_cells", lambda cell: cell["year"]))))
+    shift = F.col("_shifts")[F.col("year")]
+    return missing.select(
         *PAIR,
         "year",
-        (F.col("level") + F.coalesce(F.col("shift"), F.lit(0.0))).alias("value"),
-        F.col("shift").isNotNull().alias("from_peers"),
+        (F.col("level") + F.coalesce(shift, F.lit(0.0))).alias("value"),
+        shift.isNotNull().alias("from_peers"),
         F.lit(iterations).alias("iterations"),
     )

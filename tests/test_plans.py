@@ -83,3 +83,8 @@ def test_release_diff_groups_lines_not_cells(tables):
 
 def test_first_last_year_groups_lines_not_cells(tables):
     assert "Expand" not in audit.first_last_year(tables.wide)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_imputation_finds_missing_years_within_a_history(tables):
+    estimates = models.impute_missing_values(cells.cell_values(tables.wide), tables.entities, 1995, 2020, max_iter=1)
+    assert _hash_shuffles(estimates) == 0
