@@ -105,3 +105,20 @@ def test_overwrite_leaves_no_old_partition(spark, scratch):
 def test_negative_zero_becomes_zero(spark):
     out = conform_schema(spark.createDataFrame([("-0",), ("-1.5",), ("x",)], "value string"), StructType.fromDDL("value double")).collect()
     assert [str(v) for (v,) in out] == ["0.0", "-1.5", "None"]
+
+
+def test_partitions_are_written_without_sorting_rows(spark, scratch):
+    """The setting holds while the files are written, and no longer."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    seen, before = [], spark.conf.get(key)
+    rows = spark.createDataFrame([(2000, "North"), (2001, None)], "year int, region string")
+
+    def complete(some):
+        return some.withColumn("definition", F.lit("long text"))
+
+    with storage.unsorted_partitions(spark):
+        seen.append(int(spark.conf.get(key)))
+    storage.write_dataset(rows, scratch, "country_year", partition_by=["year", "region"], complete=complete)
+    assert seen[0] > 0 and spark.conf.get(key) == before
+    stored = storage.read_declared(spark, scratch, "country_year").select("year", "region", "definition")
+    assert sorted(stored.collect(), key=lambda row: row.year) == [(2000, "North", "long text"), (2001, None, "long text")]
