@@ -88,3 +88,11 @@ def test_first_last_year_groups_lines_not_cells(tables):
 def test_imputation_finds_missing_years_within_a_history(tables):
     estimates = models.impute_missing_values(cells.cell_values(tables.wide), tables.entities, 1995, 2020, max_iter=1)
     assert _hash_shuffles(estimates) == 0
+
+
+def test_country_year_moves_no_names(tables):
+    """Rows are ranked and dealt out to folders without their texts."""
+    rows, complete = panel.country_year_parts(tables.wide, tables.entities, tables.series, tables.polarity)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    assert texts == ["region"]
+    assert {"country_name", "series_name", "topic", "definition"} <= set(complete(rows).columns)
