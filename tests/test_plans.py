@@ -96,3 +96,14 @@ def test_country_year_moves_no_names(tables):
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     assert texts == ["region"]
     assert {"country_name", "series_name", "topic", "definition"} <= set(complete(rows).columns)
+
+
+def test_cell_values_shuffle_lines_not_states(tables):
+    """The aggregate's pairs of file and value take more room than a line."""
+    plan = plan_text(cells.cell_values(tables.wide)).split("\n\n", 1)[0]
+    assert plan.index("SortAggregate") < plan.rindex("SortAggregate") < plan.index("Exchange")
+
+
+def test_latest_value_sorts_no_cells(tables):
+    plan = plan_text(cells.latest_value(cells.cell_values(tables.wide))).split("\n\n", 1)[0]
+    assert "HashAggregate" in plan[: plan.index("Generate")] and "Sort" not in plan[: plan.index("Generate")]
