@@ -9,7 +9,9 @@ import re
 
 import pytest
 
+from panelcraft import jobs
 from panelcraft.plans import audit, cells, models, panel
+from panelcraft.session import shuffle_partitions
 from panelcraft.sources.tables import PanelTables
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -107,3 +109,9 @@ def test_cell_values_shuffle_lines_not_states(tables):
 def test_latest_value_sorts_no_cells(tables):
     plan = plan_text(cells.latest_value(cells.cell_values(tables.wide))).split("\n\n", 1)[0]
     assert "HashAggregate" in plan[: plan.index("Generate")] and "Sort" not in plan[: plan.index("Generate")]
+
+
+@pytest.mark.parametrize("query", [jobs.yoy_change])
+def test_histories_keep_their_partitions(spark, small_dir, query):
+    # Lines take far less room than the cells they are unpivoted to, so small partitions must not be joined.
+    assert query(spark, small_dir).rdd.getNumPartitions() == shuffle_partitions(spark)
