@@ -111,7 +111,7 @@ def test_latest_value_sorts_no_cells(tables):
     assert "HashAggregate" in plan[: plan.index("Generate")] and "Sort" not in plan[: plan.index("Generate")]
 
 
-@pytest.mark.parametrize("query", [jobs.yoy_change, jobs.trend_slope, jobs.interpolate_gaps])
+@pytest.mark.parametrize("query", [jobs.yoy_change, jobs.trend_slope, jobs.interpolate_gaps, jobs.cell_validity_periods])
 def test_histories_keep_their_partitions(spark, small_dir, query):
     # Lines take far less room than the cells they are unpivoted to, so small partitions must not be joined.
     assert query(spark, small_dir).rdd.getNumPartitions() == shuffle_partitions(spark)
