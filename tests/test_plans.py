@@ -8,9 +8,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcraft import jobs
-from panelcraft.plans import audit, cells, models, panel
+from panelcraft.plans import audit, cells, models, panel, revisions
 from panelcraft.session import shuffle_partitions
 from panelcraft.sources.tables import PanelTables
 
@@ -115,3 +116,10 @@ def test_latest_value_sorts_no_cells(tables):
 def test_histories_keep_their_partitions(spark, small_dir, query):
     # Lines take far less room than the cells they are unpivoted to, so small partitions must not be joined.
     assert query(spark, small_dir).rdd.getNumPartitions() == shuffle_partitions(spark)
+
+def test_merged_cells_are_not_sorted_before_their_shuffle(tables):
+    current = cells.cell_values(tables.wide).withColumn("rev_id", F.lit(None).cast("long"))
+    plan = plan_text(revisions.latest_cells(current, tables.revisions, 1995, 2020), "simple")
+    above_union = plan.split("Union")[0]
+    assert above_union.index("SortAggregate") < above_union.rindex("Exchange")
+    assert "SortAggregate" not in above_union[above_union.rindex("Exchange"):]
