@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from panelcraft.functions.cells import is_numeric
 from panelcraft.operators.clean import AGGREGATE_MARKER, aggregate_flag
-from panelcraft.operators.enrich import ENTITY_KEYS, SERIES_KEYS
+from panelcraft.operators.enrich import ENTITY_KEYS, SERIES_KEYS, join_country, join_series
 from panelcraft.operators.means import group_means
 from panelcraft.operators.ranking import join_on
 from panelcraft.operators.reshape import header_report, unpivot_years, year_columns
 from panelcraft.plans.panel import NUMERIC_SQL, PANEL_LONG_CTE, country_rows
-from panelcraft.session import broadcast_if_small
+from panelcraft.session import broadcast_if_small, shuffle_partitions
 
 
 def validate_year_headers(wide: DataFrame) -> DataFrame:
@@ -100,12 +100,25 @@ def bad_cell_profile(wide: DataFrame) -> DataFrame:
 
 
 def coverage_series_year(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:
-    """Numeric country-side cells and distinct reporting entities per series and year."""
-    rows = country_rows(wide, entities, series)
-    return rows.groupBy("series_code", "year").agg(
-        F.count(F.lit(1)).cast("long").alias("cells"),
-        F.count_distinct("country_code").cast("long").alias("entities"),
-    )
+    """Numeric country-side cells and distinct reporting entities per series and year.
+
+    The cells are counted per history first, a column for each year, so that no
+    task holds a row for every cell.
+    """
+    years = year_columns(wide)
+    if not years:
+        return unpivot_years(wide).selectExpr("series_code", "year", "0L as cells", "0L as entities")
+    lines = join_series(join_country(wide, entities), series).where(~aggregate_flag("region"))
+    numeric = lines.select("series_code", "country_code", *[is_numeric(F.col(name).cast("string")).cast("int").alias(name) for name, _ in years])
+    dealt = numeric.repartition(shuffle_partitions(wide.sparkSession), "series_code", "country_code")
+    histories = dealt.groupBy("series_code", "country_code").agg(*[F.sum(name).alias(name) for name, _ in years])
+    reporting = [F.count(F.when(F.col(name) > 0, F.col("country_code"))).alias(f"entities_{name}") for name, _ in years]
+    totals = histories.groupBy("series_code").agg(*[F.sum(name).alias(name) for name, _ in years], *reporting)
+    rows = [
+        F.struct(F.lit(year).alias("year"), F.col(name).alias("cells"), F.col(f"entities_{name}").alias("entities"))
+        for name, year in years
+    ]
+    return totals.select("series_code", F.inline(F.array(*rows))).where(F.col("cells") > 0)
 
 
 def entity_coverage(wide: DataFrame, entities: DataFrame, series: DataFrame) -> DataFrame:

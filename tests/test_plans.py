@@ -123,3 +123,7 @@ def test_merged_cells_are_not_sorted_before_their_shuffle(tables):
     above_union = plan.split("Union")[0]
     assert above_union.index("SortAggregate") < above_union.rindex("Exchange")
     assert "SortAggregate" not in above_union[above_union.rindex("Exchange"):]
+
+def test_coverage_groups_no_single_cells(tables):
+    plan = plan_text(audit.coverage_series_year(tables.wide, tables.entities, tables.series), "simple")
+    assert "Expand" not in plan and "distinct" not in plan
