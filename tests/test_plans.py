@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcraft import jobs
-from panelcraft.plans import audit, cells, models, panel, revisions
+from panelcraft.plans import audit, cells, models, panel, revisions, scores
 from panelcraft.session import shuffle_partitions
 from panelcraft.sources.tables import PanelTables
 
@@ -127,3 +127,7 @@ def test_merged_cells_are_not_sorted_before_their_shuffle(tables):
 def test_coverage_groups_no_single_cells(tables):
     plan = plan_text(audit.coverage_series_year(tables.wide, tables.entities, tables.series), "simple")
     assert "Expand" not in plan and "distinct" not in plan
+
+def test_sampled_cells_are_counted_where_their_lines_were_dealt(tables):
+    plan = plan_text(scores.sample_observations(tables.wide, tables.entities, tables.series), "simple")
+    assert not re.search(r"hashpartitioning\([^)]*value#", plan)
