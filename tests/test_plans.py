@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcraft import jobs
+from panelcraft.operators.means import exact_sums
+from panelcraft.operators.reshape import dealt_years
 from panelcraft.plans import audit, cells, models, panel, revisions, scores
 from panelcraft.session import shuffle_partitions
 from panelcraft.sources.tables import PanelTables
@@ -117,6 +119,7 @@ def test_histories_keep_their_partitions(spark, small_dir, query):
     # Lines take far less room than the cells they are unpivoted to, so small partitions must not be joined.
     assert query(spark, small_dir).rdd.getNumPartitions() == shuffle_partitions(spark)
 
+
 def test_merged_cells_are_not_sorted_before_their_shuffle(tables):
     current = cells.cell_values(tables.wide).withColumn("rev_id", F.lit(None).cast("long"))
     plan = plan_text(revisions.latest_cells(current, tables.revisions, 1995, 2020), "simple")
@@ -124,10 +127,18 @@ def test_merged_cells_are_not_sorted_before_their_shuffle(tables):
     assert above_union.index("SortAggregate") < above_union.rindex("Exchange")
     assert "SortAggregate" not in above_union[above_union.rindex("Exchange"):]
 
+
 def test_coverage_groups_no_single_cells(tables):
     plan = plan_text(audit.coverage_series_year(tables.wide, tables.entities, tables.series), "simple")
     assert "Expand" not in plan and "distinct" not in plan
 
+
 def test_sampled_cells_are_counted_where_their_lines_were_dealt(tables):
     plan = plan_text(scores.sample_observations(tables.wide, tables.entities, tables.series), "simple")
     assert not re.search(r"hashpartitioning\([^)]*value#", plan)
+
+
+def test_sums_per_year_shuffle_lines_only(tables):
+    numbers = panel.country_numbers(dealt_years(tables.wide, panel.MAP_KEYS), tables.entities, tables.series)
+    plan = plan_text(exact_sums(numbers, [*panel.MAP_KEYS, "year"], F.col("value_exact")), "simple")
+    assert plan.count("Exchange hashpartitioning") == 1
