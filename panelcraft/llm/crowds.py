@@ -6,8 +6,10 @@ crowd of alike items costs little more than one comparison each, and only the
 links found leave the task, never pairs to compare.
 
 A large group is dealt out in blocks that have some members in common.  Items
-that stay apart from the group's largest component then visit all blocks, so
-that every pair not yet connected is compared once at least.
+that stay apart from the group's largest component then visit the other blocks,
+where they are compared with the members that live there but not with each
+other.  So every pair not yet connected is compared, once or twice, however many
+items stay apart.
 """
 
 from __future__ import annotations
@@ -25,18 +27,26 @@ from panelcraft.session import reliable_checkpoint
 
 BLOCK = 1024
 COMMON = 16
+# Visitors come to a block from this many others at a time, so that a task never holds a whole crowd.
+HOMES = 4
 
 # Takes the items of many groups; the result tells which of ``others``, ascending
 # positions within one group, are near the item ``one`` of that group.
 Near = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def flood(left: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
-    """The connected ones of the items ``left``, component by component."""
+def flood(left: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray], visits: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """The connected ones of the items ``left``, component by component.
+
+    With ``visits``, which marks the visitors among all items, only visitors and
+    residents are compared with each other."""
     while len(left) > 1:
         reached, found, left = [left[0]], [left[:1]], left[1:]
         while reached and len(left):
-            hit = near(reached.pop(), left)
+            one = reached.pop()
+            hit = np.ones(len(left), bool) if visits is None else visits[left] != visits[one]
+            if hit.any():
+                hit[hit] = near(one, left[hit])
             if hit.any():
                 found.append(left[hit])
                 reached.extend(left[hit])
@@ -62,19 +72,22 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
 
 def _links(members: DataFrame, near: Near) -> DataFrame:
     """``(a, b)`` within each ``(group, block)`` of ``members``: a star around
-    the smallest node of each component."""
+    the smallest node of each component.  If ``members`` has a column ``visits``,
+    only visitors and residents are compared with each other."""
+    columns = ["group", "block", "node", "item", *[c for c in members.columns if c == "visits"]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in _whole_blocks(batches):
             nodes, close, stars = batch.column(2).to_numpy(), near(batch.column(3)), []
+            visits = batch.column(4).to_numpy(zero_copy_only=False) if len(columns) > 4 else None
             for start, stop in zip(bounds, bounds[1:]):
-                stars += (np.sort(nodes[found]) for found in flood(np.arange(start, stop), close))
+                stars += (np.sort(nodes[found]) for found in flood(np.arange(start, stop), close, visits))
             if stars:
                 hubs = np.repeat([star[0] for star in stars], [len(star) - 1 for star in stars])
                 yield pa.RecordBatch.from_arrays([pa.array(hubs), pa.array(np.concatenate([star[1:] for star in stars]))], ["a", "b"])
         release_memory()
 
-    dealt = members.select("group", "block", "node", "item").repartition("group", "block").sortWithinPartitions("group", "block")
+    dealt = members.select(*columns).repartition("group", "block").sortWithinPartitions("group", "block")
     return dealt.mapInArrow(run, "a long, b long")
 
 
@@ -113,7 +126,12 @@ def connect(members: DataFrame, items: DataFrame, near: Near, block: int = BLOCK
     large = reliable_checkpoint(large)
     shares = large.groupBy("group", "component").agg(F.count(F.lit(1)).alias("share"))
     mixed = shares.groupBy("group").agg(F.max(F.struct("share", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    apart = large.join(mixed, "group").withColumn("apart", F.col("component") != F.col("main"))
-    dealt = apart.select("group", "node", F.explode(F.when(F.col("apart"), every).otherwise(F.array(own))).alias("block"))
+    # Each block is searched once for every ``HOMES`` blocks that visitors come from.
+    turns = F.ceil(F.col("blocks") / HOMES).cast("int")
+    place = lambda block, turn, visits: F.struct((block * turns + turn).alias("block"), F.lit(visits).alias("visits"))
+    home = F.transform(F.sequence(F.lit(0), turns - 1), lambda turn: place(own, turn, False))
+    abroad = F.transform(F.filter(every, lambda block: block != own), lambda block: place(block, F.floor(own / HOMES).cast("int"), True))
+    places = F.when(F.col("component") != F.col("main"), F.concat(home, abroad)).otherwise(home)
+    dealt = large.join(mixed, "group").select("group", "node", F.inline(places))
     known = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
     return connected_components(known.union(_links(dealt.join(items, "node"), near)))

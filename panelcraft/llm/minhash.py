@@ -103,12 +103,15 @@ def _near_sets(texts: pa.Array, words: int, percent: int) -> Callable[[int, np.n
     marked = np.zeros(1 + max(x.max(initial=0) for x in codes), bool)
 
     def near(one: int, others: np.ndarray) -> np.ndarray:
-        marked[codes[one]] = True
         fits = 100 * np.minimum(sizes[others], sizes[one]) >= percent * np.maximum(sizes[others], sizes[one])
-        for k in np.flatnonzero(fits):
-            shared = np.count_nonzero(marked[codes[others[k]]])
-            fits[k] = 100 * shared >= percent * (sizes[one] + sizes[others[k]] - shared)
-        marked[codes[one]] = False
+        if fits.any():
+            likely = others[fits]
+            marked[codes[one]] = True
+            # Sets to compare are never empty, so each has its own sum.
+            known = marked[np.concatenate([codes[k] for k in likely])]
+            shared = np.add.reduceat(known, np.append(0, np.cumsum(sizes[likely])[:-1]), dtype=np.int64)
+            fits[fits] = 100 * shared >= percent * (sizes[one] + sizes[likely] - shared)
+            marked[codes[one]] = False
         return fits
 
     return near

@@ -37,3 +37,23 @@ def test_components_equal_a_comparison_of_all_pairs(spark, block):
     found = dict(crowds.connect(crowds.sharing(members), items, near_numbers, block).collect())
     assert {n: found.get(n, n) for n in numbers} == expected(groups, numbers)
     assert crowds.connect(crowds.sharing(members.limit(0)), items, near_numbers, block).count() == 0
+
+
+def test_members_that_stay_apart_are_not_compared_again_in_every_block(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def near(items):
+        close = near_numbers(items)
+
+        def counted(one, others):
+            compared.add(len(others))
+            return close(one, others)
+
+        return counted
+
+    count = 200
+    members = spark.range(count).selectExpr("0L as group", "id as node")
+    items = spark.range(count).selectExpr("id as node", "string(if(id < 20, id, 10 * id)) as item")
+    found = dict(crowds.connect(crowds.sharing(members), items, near, 10).collect())
+    assert found == {n: 0 for n in range(20)}
+    assert compared.value < 2 * count * count
